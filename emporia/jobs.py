@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.plans import changelog
+from emporia.plans import changelog, goods, order_lines, orders
 from emporia.plans.dimensions import Dimensions
 from emporia.schemas import DIM_GOODS, DIM_GOODS_CATS, DIM_ORG, DIM_SHOP_CATS, DIM_SHOPS
 from emporia.sources.tables import Tables
@@ -108,3 +108,98 @@ def change_volume_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
 def hot_goods_change_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten most-changed goods keys and their share of the change log."""
     return changelog.hot_goods_change_load(Tables(spark, source_dir).row_changes)
+
+
+# ---- orders ---------------------------------------------------------------
+
+def orders_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every inserted order as a typed 51-column row."""
+    return orders.orders_feed(Tables(spark, source_dir).row_changes)
+
+
+def current_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current state of every order from its inserts, updates and deletes."""
+    return orders.current_orders(Tables(spark, source_dir).row_changes)
+
+
+def order_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, paid orders and value per current order status."""
+    return orders.order_status_counts(orders.current_orders(Tables(spark, source_dir).row_changes))
+
+
+def gmv_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily GMV and order count per order source."""
+    return orders.gmv_daily(orders.orders_feed(Tables(spark, source_dir).row_changes))
+
+
+def order_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of order amounts per order source."""
+    return orders.order_amount_quantiles(orders.orders_feed(Tables(spark, source_dir).row_changes))
+
+
+def order_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validity intervals of each order's status."""
+    return orders.order_status_history(Tables(spark, source_dir).row_changes)
+
+
+def order_timeout_detection(spark: SparkSession, source_dir: str, timeout_minutes: int = 30) -> DataFrame:
+    """Orders still unpaid a set time after they were placed."""
+    return orders.order_timeout_detection(Tables(spark, source_dir).row_changes, timeout_minutes)
+
+
+# ---- lookups and wide rows --------------------------------------------------
+
+def _goods_context(spark: SparkSession, source_dir: str) -> DataFrame:
+    d = _dims(spark, source_dir)
+    return order_lines.goods_context(
+        d.synced(DIM_GOODS), d.synced(DIM_GOODS_CATS), d.synced(DIM_SHOPS), d.synced(DIM_ORG))
+
+
+def goods_category_levels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each goods item's leaf category resolved into three levels."""
+    d = _dims(spark, source_dir)
+    return goods.goods_category_levels(d.synced(DIM_GOODS), d.synced(DIM_GOODS_CATS))
+
+
+def shop_geography(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each shop with its city and region."""
+    d = _dims(spark, source_dir)
+    return goods.shop_geography(d.synced(DIM_SHOPS), d.synced(DIM_ORG))
+
+
+def goods_shop_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each goods item's two in-shop categories, each by its own key."""
+    t = Tables(spark, source_dir)
+    return goods.goods_shop_categories(t("db_goods"), _dims(spark, source_dir).bootstrap(DIM_SHOP_CATS))
+
+
+def order_lines_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inserted order lines with goods, categories, shop, city and region attached."""
+    return order_lines.order_lines_wide(Tables(spark, source_dir).row_changes, _goods_context(spark, source_dir))
+
+
+def order_line_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inserted order lines that cannot be typed or widened, with a reason."""
+    return order_lines.order_line_rejects(Tables(spark, source_dir).row_changes, _goods_context(spark, source_dir))
+
+
+def order_line_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current wide row of every order line, keyed by ogId."""
+    return order_lines.order_line_state(Tables(spark, source_dir).row_changes, _goods_context(spark, source_dir))
+
+
+def _widened_goods(spark: SparkSession, source_dir: str) -> DataFrame:
+    d = _dims(spark, source_dir)
+    return goods.widen_goods_changes(
+        Tables(spark, source_dir).row_changes, d.synced(DIM_GOODS_CATS), d.synced(DIM_SHOPS),
+        d.synced(DIM_ORG), d.synced(DIM_SHOP_CATS))
+
+
+def goods_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every goods change, deletes included, widened with shop, categories and geography."""
+    return goods.goods_wide(_widened_goods(spark, source_dir))
+
+
+def goods_wide_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Goods changes that cannot be widened, with a reason."""
+    return goods.goods_wide_rejects(_widened_goods(spark, source_dir))

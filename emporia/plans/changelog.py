@@ -28,9 +28,10 @@ def order_line_insert_keys(changes: DataFrame) -> DataFrame:
         "seq", "executeTime", map_text("ogId").alias("ogId"))
 
 
-def typed_order_lines(changes: DataFrame) -> DataFrame:
-    """Every order-line change typed, with ``reject_reason``."""
-    return type_changes(route_by_table(changes, "order_goods"), ORDER_LINE_FIELDS, "ogId")
+def typed_order_lines(changes: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Every order-line change typed, with ``reject_reason``; ``carry`` columns pass through."""
+    keep = ("seq", "tableName", "eventType", "executeTime", *carry)
+    return type_changes(route_by_table(changes, "order_goods"), ORDER_LINE_FIELDS, "ogId", keep)
 
 
 def typed_orders(changes: DataFrame) -> DataFrame:

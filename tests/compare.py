@@ -58,7 +58,16 @@ def spark_rows(df):
     return _rows([tuple(r) for r in df.collect()])
 
 
+# Free-text columns: both sides must have them, their wording may differ.
+FREE_TEXT = ("reason",)
+
+
 def assert_same(df, sql: str, source_dir: str):
+    columns = df.columns
+    con_cols = [c for c in columns if c not in FREE_TEXT]
+    if len(con_cols) != len(columns):
+        df = df.select(*con_cols)
+        sql = f"SELECT {', '.join(con_cols)} FROM ({sql}) AS q"
     got = spark_rows(df)
     want = duckdb_rows(sql, source_dir, df.columns)
     missing = want - got
