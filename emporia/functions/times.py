@@ -15,21 +15,24 @@ from pyspark.sql import functions as F
 LOG_TIME_PATTERN = "dd/MMM/yyyy:HH:mm:ss Z"
 RENDER_LENGTH = 19  # 'yyyy-MM-dd HH:mm:ss'
 
-_EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def epoch_ms_to_utc(ms: Column) -> Column:
     """Epoch milliseconds to a TIMESTAMP_NTZ holding the UTC wall clock."""
-    return F.timestamp_add("MILLISECOND", ms, _EPOCH_NTZ)
+    return F.timestamp_add("MILLISECOND", ms, _epoch())
 
 
 def epoch_seconds_to_utc(seconds: Column) -> Column:
-    return F.timestamp_add("SECOND", seconds, _EPOCH_NTZ)
+    return F.timestamp_add("SECOND", seconds, _epoch())
 
 
 def utc_to_epoch_ms(utc: Column) -> Column:
     """Inverse of :func:`epoch_ms_to_utc` for a TIMESTAMP_NTZ in UTC."""
-    return F.timestamp_diff("MILLISECOND", _EPOCH_NTZ, utc)
+    return F.timestamp_diff("MILLISECOND", _epoch(), utc)
 
 
 def in_zone(utc: Column, zone: str = "UTC") -> Column:

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.plans import changelog, goods, order_lines, orders
+from emporia.operators import geo
+from emporia.plans import changelog, clicks, goods, messages, order_lines, orders
 from emporia.plans.dimensions import Dimensions
 from emporia.schemas import DIM_GOODS, DIM_GOODS_CATS, DIM_ORG, DIM_SHOP_CATS, DIM_SHOPS
 from emporia.sources.tables import Tables
@@ -203,3 +204,84 @@ def goods_wide(spark: SparkSession, source_dir: str) -> DataFrame:
 def goods_wide_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Goods changes that cannot be widened, with a reason."""
     return goods.goods_wide_rejects(_widened_goods(spark, source_dir))
+
+
+# ---- messages ----------------------------------------------------------------
+
+def cart_events_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Add-to-cart JSON messages parsed into typed rows."""
+    return messages.cart_events_table(Tables(spark, source_dir)("cart_msgs"))
+
+
+def review_events_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review JSON messages parsed into typed rows."""
+    return messages.review_events_table(Tables(spark, source_dir)("review_msgs"))
+
+
+def message_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cart and review messages that cannot be parsed, with a reason."""
+    t = Tables(spark, source_dir)
+    return messages.message_rejects(t("cart_msgs"), t("review_msgs"))
+
+
+def normalize_epoch_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cart add times rendered as text in UTC and Asia/Shanghai."""
+    return messages.normalize_epoch_time(cart_events_table(spark, source_dir))
+
+
+def comments_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews with formatted time and the goods name and shop attached."""
+    return messages.comments_wide(review_events_table(spark, source_dir), sync_dim_goods(spark, source_dir))
+
+
+def comments_json_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Widened reviews rendered as JSON messages."""
+    return messages.comments_json_feed(comments_wide(spark, source_dir))
+
+
+def _ip_blocks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return geo.checked_blocks(Tables(spark, source_dir)("ip_ranges"))
+
+
+def cart_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cart events with price, goods and category names, shop and client location."""
+    return messages.cart_wide(
+        cart_events_table(spark, source_dir), _goods_context(spark, source_dir),
+        _ip_blocks(spark, source_dir))
+
+
+# ---- access logs -------------------------------------------------------------
+
+def access_log_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw access-log lines parsed into typed rows."""
+    return clicks.access_log_table(Tables(spark, source_dir)("access_lines"))
+
+
+def access_log_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Access-log lines that do not match the layout or carry an impossible time."""
+    return clicks.access_log_rejects(Tables(spark, source_dir)("access_lines"))
+
+
+def access_log_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Query, parameters, cookie, address and logged time parts of extended lines."""
+    return clicks.access_log_details(Tables(spark, source_dir)("access_lines"))
+
+
+def normalize_log_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Logged request times rendered in UTC and Asia/Shanghai."""
+    return clicks.normalize_log_time(Tables(spark, source_dir)("access_lines"))
+
+
+def split_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each IP-table location split into province and city."""
+    return clicks.split_locations(Tables(spark, source_dir)("ip_ranges"))
+
+
+def ip_geolocation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Location of every client IP seen in the access log."""
+    return clicks.ip_geolocation(Tables(spark, source_dir)("access_lines"), _ip_blocks(spark, source_dir))
+
+
+def click_log_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Access-log lines as typed rows with client province, city and UTC time."""
+    return clicks.click_log_wide(Tables(spark, source_dir)("access_lines"), _ip_blocks(spark, source_dir))
