@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.operators import geo
-from emporia.plans import changelog, clicks, goods, messages, order_lines, orders
+from emporia.operators import messages as message_parsing
+from emporia.plans import changelog, clicks, goods, messages, order_lines, orders, reports
 from emporia.plans.dimensions import Dimensions
 from emporia.schemas import DIM_GOODS, DIM_GOODS_CATS, DIM_ORG, DIM_SHOP_CATS, DIM_SHOPS
 from emporia.sources.tables import Tables
@@ -285,3 +286,107 @@ def ip_geolocation(spark: SparkSession, source_dir: str) -> DataFrame:
 def click_log_wide(spark: SparkSession, source_dir: str) -> DataFrame:
     """Access-log lines as typed rows with client province, city and UTC time."""
     return clicks.click_log_wide(Tables(spark, source_dir)("access_lines"), _ip_blocks(spark, source_dir))
+
+
+# ---- reports -------------------------------------------------------------------
+
+def _sales_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    lines = order_lines.order_lines_wide_with_time(
+        Tables(spark, source_dir).row_changes, _goods_context(spark, source_dir))
+    return reports.sales_facts(lines)
+
+
+def sales_by_category_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily lines, units and revenue per first-level goods category."""
+    return reports.sales_by_category_day(_sales_facts(spark, source_dir))
+
+
+def sales_by_region_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily lines, units and revenue per shop region."""
+    return reports.sales_by_region_day(_sales_facts(spark, source_dir))
+
+
+def shop_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily lines, distinct orders, units and revenue per shop."""
+    return reports.shop_daily_sales(_sales_facts(spark, source_dir))
+
+
+def top_goods_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten goods with the highest revenue in each first-level category."""
+    return reports.top_goods_per_category(_sales_facts(spark, source_dir))
+
+
+def _click_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clicks.click_log_rows(Tables(spark, source_dir)("access_lines"), _ip_blocks(spark, source_dir))
+
+
+def pv_uv_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Page views, distinct IPs and distinct users per hour."""
+    return reports.pv_uv_by_hour(_click_rows(spark, source_dir))
+
+
+def top_pages_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty most requested page paths per day."""
+    return reports.top_pages_per_day(_click_rows(spark, source_dir))
+
+
+def referrer_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hits and distinct visitors per referring host."""
+    return reports.referrer_domains(_click_rows(spark, source_dir))
+
+
+def status_codes_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Response status counts and shares per hour."""
+    return reports.status_codes_by_hour(_click_rows(spark, source_dir))
+
+
+def approx_uv_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct client IPs per day."""
+    return reports.approx_uv_by_day(_click_rows(spark, source_dir))
+
+
+def heavy_hitter_ips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Client IPs making at least 1% of all requests."""
+    return reports.heavy_hitter_ips(access_log_table(spark, source_dir))
+
+
+def click_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visitor sessions split by 30 minutes of inactivity."""
+    return reports.click_sessions(_click_rows(spark, source_dir))
+
+
+def _kept_cart_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    events = message_parsing.cart_events(Tables(spark, source_dir)("cart_msgs"))
+    return events.where("reason IS NULL")
+
+
+def cart_adds_by_province(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cart adds, units and users per client province and shop province."""
+    firsts = reports.first_of_identical_values(_kept_cart_messages(spark, source_dir))
+    return reports.cart_adds_by_province(cart_wide(spark, source_dir), firsts)
+
+
+def cart_to_order_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of cart adds followed within 24 hours by an order of the same goods."""
+    changes = Tables(spark, source_dir).row_changes
+    lines = order_lines.order_lines_wide_with_time(changes, _goods_context(spark, source_dir))
+    return reports.cart_to_order_conversion(
+        cart_events_table(spark, source_dir), lines, orders.orders_feed(changes))
+
+
+def review_rating_by_goods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review count, average stars and low-rating share per goods item."""
+    return reports.review_rating_by_goods(comments_wide(spark, source_dir))
+
+
+def review_rating_by_shop(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review count and average stars per shop."""
+    return reports.review_rating_by_shop(comments_wide(spark, source_dir))
+
+
+def goods_conversion_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Detail-page views, cart adds and units sold per goods item."""
+    lines = order_lines.order_lines_wide_with_time(
+        Tables(spark, source_dir).row_changes, _goods_context(spark, source_dir))
+    return reports.goods_conversion_funnel(
+        _click_rows(spark, source_dir), _kept_cart_messages(spark, source_dir), lines)
