@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from emporia.operators import geo
 from emporia.operators import messages as message_parsing
-from emporia.plans import changelog, clicks, goods, messages, order_lines, orders, reports
+from emporia.operators import trees
+from emporia.plans import (
+    changelog, clicks, goods, history, messages, order_lines, orders, point_in_time, reports,
+)
 from emporia.plans.dimensions import Dimensions
-from emporia.schemas import DIM_GOODS, DIM_GOODS_CATS, DIM_ORG, DIM_SHOP_CATS, DIM_SHOPS
+from emporia.schemas import DIM_GOODS, DIM_GOODS_CATS, DIM_ORG, DIM_SHOP_CATS, DIM_SHOPS, DIMENSIONS
 from emporia.sources.tables import Tables
 
 
@@ -390,3 +393,53 @@ def goods_conversion_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
         Tables(spark, source_dir).row_changes, _goods_context(spark, source_dir))
     return reports.goods_conversion_funnel(
         _click_rows(spark, source_dir), _kept_cart_messages(spark, source_dir), lines)
+
+
+# ---- history ---------------------------------------------------------------------
+
+def goods_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-2 versions of each goods item's price, shop, category and name."""
+    d = _dims(spark, source_dir)
+    return history.goods_price_history(d.bootstrap(DIM_GOODS), Tables(spark, source_dir).row_changes, DIM_GOODS)
+
+
+def shop_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-2 versions of each shop's area, name and company."""
+    d = _dims(spark, source_dir)
+    return history.shop_history(d.bootstrap(DIM_SHOPS), Tables(spark, source_dir).row_changes, DIM_SHOPS)
+
+
+def dimension_change_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keys added, removed, changed and unchanged per dimension over the change log."""
+    d = _dims(spark, source_dir)
+    parts = [history.change_counts(d.bootstrap(spec), d.synced(spec), spec) for spec in DIMENSIONS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def category_tree_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Path, depth, root and status of every goods category walked to its root."""
+    cats = Tables(spark, source_dir)("db_goods_cats")
+    return trees.tree_paths(trees.walk_to_root(cats, "catId", "parentId"))
+
+
+def goods_cat_path_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each goods item's stored category path compared with the category tree."""
+    t = Tables(spark, source_dir)
+    paths = category_tree_paths(spark, source_dir).select(
+        F.col("catId").alias("_cat"), F.col("path").alias("tree_path"), F.col("status").alias("tree_status"))
+    g = t("db_goods").select("goodsId", F.col("goodsCatIdPath").alias("stored_path"), "goodsCatId")
+    joined = g.join(paths, F.col("goodsCatId") == F.col("_cat"), "left")
+    matches = F.coalesce(
+        (F.col("stored_path") == F.col("tree_path")) & (F.col("tree_status") == trees.ROOT), F.lit(False))
+    return joined.select("goodsId", "stored_path", "tree_path", "tree_status", matches.alias("matches"))
+
+
+def order_lines_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inserted order lines widened with the dimensions as they stood at each line."""
+    d = _dims(spark, source_dir)
+    specs = {"goods": DIM_GOODS, "goods_cats": DIM_GOODS_CATS, "shops": DIM_SHOPS, "org": DIM_ORG}
+    snapshots = {name: d.bootstrap(spec) for name, spec in specs.items()}
+    return point_in_time.order_lines_point_in_time(Tables(spark, source_dir).row_changes, snapshots, specs)
