@@ -19,7 +19,11 @@ from emporia.plans import (
 )
 from emporia.plans.dimensions import Dimensions
 from emporia.schemas import DIM_GOODS, DIM_GOODS_CATS, DIM_ORG, DIM_SHOP_CATS, DIM_SHOPS, DIMENSIONS
+from emporia.sources.streams import stream_table
 from emporia.sources.tables import Tables
+from emporia.streaming import feeds
+from emporia.streaming.locations import new_job_folder
+from emporia.streaming.sinks import read_batches
 
 
 def _dims(spark: SparkSession, source_dir: str) -> Dimensions:
@@ -443,3 +447,123 @@ def order_lines_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame
     specs = {"goods": DIM_GOODS, "goods_cats": DIM_GOODS_CATS, "shops": DIM_SHOPS, "org": DIM_ORG}
     snapshots = {name: d.bootstrap(spec) for name, spec in specs.items()}
     return point_in_time.order_lines_point_in_time(Tables(spark, source_dir).row_changes, snapshots, specs)
+
+
+# ---- keyed tables and streams ---------------------------------------------------------
+
+def _snapshots(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    d = _dims(spark, source_dir)
+    return {spec.name: d.bootstrap(spec) for spec in DIMENSIONS}
+
+
+def bootstrap_dimensions(spark: SparkSession, source_dir: str, overwrite: bool = False,
+                         folder: str | None = None) -> DataFrame:
+    """Load the five dimension tables from full snapshots; one row per table with rows written."""
+    store = feeds.DimensionStore(spark, folder or new_job_folder(spark, "dimensions"))
+    return store.bootstrap(_snapshots(spark, source_dir), overwrite=overwrite)
+
+
+def sync_dimensions(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Bootstrap the dimensions, then apply the whole change log as one batch; live keys per table."""
+    store = feeds.DimensionStore(spark, folder or new_job_folder(spark, "dimensions"))
+    store.bootstrap(_snapshots(spark, source_dir))
+    changes = Tables(spark, source_dir).row_changes
+    store.apply(changes, batch_id=1)
+    return store.live_counts()
+
+
+def dimension_sync_stream(spark: SparkSession, source_dir: str, folder: str | None = None,
+                          files_per_batch: int | None = None) -> DataFrame:
+    """Keep the dimensions current from the change log read as a stream; live keys per table.
+
+    Calling it again with the same ``folder`` resumes after the last committed batch.
+    """
+    folder = folder or new_job_folder(spark, "dimension_sync_stream")
+    store = feeds.DimensionStore(spark, f"{folder}/tables")
+    store.bootstrap(_snapshots(spark, source_dir))
+    changes = stream_table(spark, source_dir, "row_changes", files_per_batch)
+    feeds.dimension_sync(changes, store, folder)
+    return store.live_counts()
+
+
+def order_lines_stream(spark: SparkSession, source_dir: str, folder: str | None = None,
+                       files_per_batch: int | None = None, hold_dimensions: bool = False) -> DataFrame:
+    """Order-line changes streamed into the wide feed and the keyed state; returns the feed."""
+    folder = folder or new_job_folder(spark, "order_lines_stream")
+    store = feeds.DimensionStore(spark, f"{folder}/tables")
+    store.bootstrap(_snapshots(spark, source_dir))
+    held = None
+    if hold_dimensions:
+        final = {spec.name: _dims(spark, source_dir).synced(spec) for spec in DIMENSIONS}
+
+        def held() -> dict[str, DataFrame]:
+            return final
+    changes = stream_table(spark, source_dir, "row_changes", files_per_batch)
+    feeds.order_lines_stream(changes, store, folder, held)
+    return feeds.read_order_line_feed(spark, folder)
+
+
+def click_log_stream(spark: SparkSession, source_dir: str, folder: str | None = None,
+                     files_per_batch: int | None = None) -> DataFrame:
+    """Access-log lines streamed into the widened click log; returns all rows written."""
+    folder = folder or new_job_folder(spark, "click_log_stream")
+    lines = stream_table(spark, source_dir, "access_lines", files_per_batch)
+    feeds.click_log_stream(lines, _ip_blocks(spark, source_dir), folder)
+    schema = click_log_wide(spark, source_dir).schema
+    return read_batches(spark, f"{folder}/clicks", schema)
+
+
+def cart_wide_stream(spark: SparkSession, source_dir: str, folder: str | None = None,
+                     files_per_batch: int | None = None) -> DataFrame:
+    """Cart messages streamed into the widened cart feed; returns all rows written."""
+    folder = folder or new_job_folder(spark, "cart_wide_stream")
+    d = _dims(spark, source_dir)
+
+    def dimensions() -> dict[str, DataFrame]:
+        return {spec.name: d.synced(spec) for spec in DIMENSIONS}
+
+    msgs = stream_table(spark, source_dir, "cart_msgs", files_per_batch)
+    feeds.cart_wide_stream(msgs, dimensions, _ip_blocks(spark, source_dir), folder)
+    return read_batches(spark, f"{folder}/carts", cart_wide(spark, source_dir).schema)
+
+
+def review_incremental_load(spark: SparkSession, source_dir: str, folder: str | None = None,
+                            files_per_batch: int | None = None) -> DataFrame:
+    """Load review messages not yet processed, carrying on from saved progress; returns all loaded rows."""
+    folder = folder or new_job_folder(spark, "review_incremental_load")
+    msgs = stream_table(spark, source_dir, "review_msgs", files_per_batch)
+    feeds.review_incremental_load(msgs, lambda: sync_dim_goods(spark, source_dir), folder)
+    return read_batches(spark, f"{folder}/comments", comments_wide(spark, source_dir).schema)
+
+
+def sales_per_minute_stream(spark: SparkSession, source_dir: str, folder: str | None = None,
+                            files_per_batch: int | None = None) -> DataFrame:
+    """Running per-minute order-line sales from the change stream; returns the final result."""
+    folder = folder or new_job_folder(spark, "sales_per_minute_stream")
+    changes = stream_table(spark, source_dir, "row_changes", files_per_batch)
+    feeds.sales_per_minute(changes, folder)
+    schema = spark.createDataFrame([], "minute TIMESTAMP_NTZ, lines BIGINT, units BIGINT, revenue DOUBLE").schema
+    return feeds.latest_batch(spark, f"{folder}/minutes", schema)
+
+
+def changelog_to_warehouse(spark: SparkSession, source_dir: str, folder: str | None = None,
+                           files_per_batch: int | None = None) -> DataFrame:
+    """Main job: one change stream updates the dimensions and feeds orders, order lines and goods.
+
+    Returns one row per output with the number of rows it holds.
+    """
+    folder = folder or new_job_folder(spark, "changelog_to_warehouse")
+    store = feeds.DimensionStore(spark, f"{folder}/tables")
+    store.bootstrap(_snapshots(spark, source_dir))
+    changes = stream_table(spark, source_dir, "row_changes", files_per_batch)
+    feeds.changelog_to_warehouse(changes, store, folder)
+    outputs = []
+    for name in ("orders_feed", "order_lines", "goods_wide", "rejects"):
+        try:
+            n = spark.read.parquet(f"{folder}/{name}").count()
+        except Exception:
+            n = 0
+        outputs.append((name, n))
+    outputs.append(("order_line_state", feeds.order_line_state_table(spark, folder).read().count()))
+    counts = spark.createDataFrame(outputs, "output STRING, rows BIGINT")
+    return counts.unionByName(store.live_counts().withColumnRenamed("dim_table", "output"))
