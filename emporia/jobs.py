@@ -480,7 +480,7 @@ def dimension_sync_stream(spark: SparkSession, source_dir: str, folder: str | No
     """
     folder = folder or new_job_folder(spark, "dimension_sync_stream")
     store = feeds.DimensionStore(spark, f"{folder}/tables")
-    store.bootstrap(_snapshots(spark, source_dir))
+    store.bootstrap_once(lambda: _snapshots(spark, source_dir))
     changes = stream_table(spark, source_dir, "row_changes", files_per_batch)
     feeds.dimension_sync(changes, store, folder)
     return store.live_counts()
@@ -491,7 +491,7 @@ def order_lines_stream(spark: SparkSession, source_dir: str, folder: str | None
     """Order-line changes streamed into the wide feed and the keyed state; returns the feed."""
     folder = folder or new_job_folder(spark, "order_lines_stream")
     store = feeds.DimensionStore(spark, f"{folder}/tables")
-    store.bootstrap(_snapshots(spark, source_dir))
+    store.bootstrap_once(lambda: _snapshots(spark, source_dir))
     held = None
     if hold_dimensions:
         final = {spec.name: _dims(spark, source_dir).synced(spec) for spec in DIMENSIONS}
@@ -554,7 +554,7 @@ def changelog_to_warehouse(spark: SparkSession, source_dir: str, folder: str | N
     """
     folder = folder or new_job_folder(spark, "changelog_to_warehouse")
     store = feeds.DimensionStore(spark, f"{folder}/tables")
-    store.bootstrap(_snapshots(spark, source_dir))
+    store.bootstrap_once(lambda: _snapshots(spark, source_dir))
     changes = stream_table(spark, source_dir, "row_changes", files_per_batch)
     feeds.changelog_to_warehouse(changes, store, folder)
     outputs = []

@@ -12,6 +12,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from emporia.functions.numbers import parse_typed
 from emporia.schemas import DELETE_EVENT, Field
@@ -38,6 +39,24 @@ def map_text(name: str, columns: str = "columns") -> Column:
     return F.try_element_at(F.col(columns), F.lit(name))
 
 
+# Above this many fields, the map is read in one pass instead of key by key:
+# each map lookup scans the keys, so many lookups per row cost more than
+# rendering the map once and reading it back with a fixed schema.
+ONE_PASS_FIELDS = 8
+
+
+def select_map_texts(df: DataFrame, keep: Sequence[str], names: Sequence[str], prefix: str = "",
+                     columns: str = "columns") -> DataFrame:
+    """``keep`` columns plus the map's text for each of ``names`` (null when absent) as ``prefix + name``."""
+    keep = list(keep)
+    if len(names) <= ONE_PASS_FIELDS:
+        return df.select(*keep, *[map_text(n, columns).alias(prefix + n) for n in names])
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    # The record is its own column, so it is built once per row, not once per field.
+    record = df.select(*keep, F.from_json(F.to_json(F.col(columns)), schema).alias("_record"))
+    return record.select(*keep, *[F.col("_record")[n].alias(prefix + n) for n in names])
+
+
 def _problem(raw: Column, parsed: Column, field: Field) -> Column:
     if field.type == "string":
         return F.when(raw.isNull(), F.lit(f"missing {field.name}"))
@@ -59,23 +78,37 @@ def type_changes(
     valid value for every numeric field.  A text key only has to be present.
     ``reject_reason`` names the first bad field and is null for a usable row.
     Values that do not parse are null in the typed columns.
+
+    The work is staged: map texts are looked up once, parsed once, and the
+    reason reads the results, so no lookup or parse is evaluated twice per row.
     """
-    raw = {f.name: map_text(f.name) for f in fields}
-    parsed = {f.name: parse_typed(raw[f.name], f.type) for f in fields}
-    key_field = next(f for f in fields if f.name == key)
-    key_problem = _problem(raw[key], parsed[key], key_field)
-    field_problems = [
-        _problem(raw[f.name], parsed[f.name], f) for f in fields if f.numeric and f.name != key
-    ]
+    keep = list(keep)
+    raw_name = {f.name: f"_raw_{f.name}" for f in fields}
+    raw = select_map_texts(changes, keep, [f.name for f in fields], prefix="_raw_")
+    parsed = raw.select(
+        *keep, *raw_name.values(),
+        *[parse_typed(F.col(raw_name[f.name]), f.type).alias(f.name) for f in fields])
+    problems = {f.name: _problem(F.col(raw_name[f.name]), F.col(f.name), f) for f in fields}
+    key_problem = problems[key]
+    field_problems = [problems[f.name] for f in fields if f.numeric and f.name != key]
     reason = (
         F.when(F.col("eventType") == DELETE_EVENT, key_problem)
         .otherwise(F.coalesce(key_problem, *field_problems) if field_problems else key_problem)
     )
-    return changes.select(
-        *keep,
-        *[parsed[f.name].alias(f.name) for f in fields],
-        reason.alias(REASON),
-    )
+    typed = F.struct(*[F.col(f.name) for f in fields], reason.alias(REASON))
+    return evaluated_once(parsed, keep, typed, "_typed").select(*keep, "_typed.*")
+
+
+def evaluated_once(df: DataFrame, keep: Sequence[str], value: Column, name: str) -> DataFrame:
+    """``keep`` plus ``value`` as column ``name``, computed once per row.
+
+    Catalyst pushes a filter below the projections that define the columns it
+    tests, substituting their full expressions; a filter on the reject reason
+    would then re-run every lookup and parse it depends on.  A generator is a
+    boundary filters are not pushed through, so the value is produced by
+    exploding a one-element array.
+    """
+    return df.select(*keep, F.explode(F.array(value)).alias(name))
 
 
 def usable(typed: DataFrame) -> DataFrame:

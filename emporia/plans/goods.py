@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporia.functions.numbers import parse_integer
-from emporia.operators.changes import map_text, route_by_table
+from emporia.operators.changes import route_by_table, select_map_texts
 from emporia.operators.lookups import (
     area_chain, category_chain, category_complete, category_ids_integral, found, or_default,
     shop_category_pair, shop_chain,
@@ -39,11 +39,9 @@ def widen_goods_changes(changes: DataFrame, cats: DataFrame, shops: DataFrame, o
                         shop_cats: DataFrame) -> DataFrame:
     """Every goods change with lookups resolved and ``reason`` (null when publishable)."""
     routed = route_by_table(changes, "goods")
-    text = {c: map_text(c) for c in (*GOODS_SOURCE_COLUMNS, "goodsCatId", "shopCatId1", "shopCatId2")}
-    base = routed.select(
-        "seq", "eventType",
-        *[text[c].alias(f"_t_{c}") for c in text],
-    ).withColumn("_goods_id", parse_integer(F.col("_t_goodsId")))
+    names = [*GOODS_SOURCE_COLUMNS, "goodsCatId", "shopCatId1", "shopCatId2"]
+    base = select_map_texts(routed, ["seq", "eventType"], names, prefix="_t_")
+    base = base.withColumn("_goods_id", parse_integer(F.col("_t_goodsId")))
     base = base.withColumn("_leaf_cat", parse_integer(F.col("_t_goodsCatId"), "int"))
     out = category_chain(base, F.col("_leaf_cat").cast("string"), cats)
     out = shop_chain(out, F.col("_t_shopId"), shops, org, by_text=True)

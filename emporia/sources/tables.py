@@ -1,8 +1,9 @@
 """Batch reads of the raw input tables.
 
-Every table lives at ``<source_dir>/<name>.parquet`` and is read with an
-explicit schema, so nothing is inferred and column pruning and filter pushdown
-reach the parquet scan.
+A table lives at ``<source_dir>/<name>.parquet`` or, as files keep landing, in
+parts ``<source_dir>/<name>-<part>.parquet``.  It is read with an explicit
+schema, so nothing is inferred and column pruning and filter pushdown reach
+the parquet scan.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from emporia.schemas import TABLE_SCHEMAS
 
 
 def table_path(source_dir: str, name: str) -> str:
-    return f"{source_dir.rstrip('/')}/{name}.parquet"
+    """Glob matching the table's single file or its numbered parts."""
+    return f"{source_dir.rstrip('/')}/{name}{{.parquet,-*.parquet}}"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

@@ -70,6 +70,14 @@ class DimensionStore:
             counts.append((spec.name, snap.count()))
         return self.spark.createDataFrame(counts, "dim_table STRING, rows BIGINT")
 
+    def is_new(self) -> bool:
+        """True before anything was loaded; a restarted job must not load the snapshot again."""
+        return not any(self.table(spec).has_commits() for spec in DIMENSIONS)
+
+    def bootstrap_once(self, snapshots: Callable[[], Dims]) -> None:
+        if self.is_new():
+            self.bootstrap(snapshots())
+
     def apply(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Merge one batch of change rows into all five tables; returns the skipped changes."""
         rejects = None

@@ -1,0 +1,28 @@
+"""Every job with a restating DuckDB statement returns the same rows as it."""
+
+import pytest
+
+from emporia import jobs
+from emporia.plans.sql import available, reference_sql
+from tests.compare import assert_same
+
+STREAMING = {
+    "click_log_stream", "cart_wide_stream", "review_incremental_load", "order_lines_stream",
+    "dimension_sync_stream", "sales_per_minute_stream", "sync_dimensions", "bootstrap_dimensions",
+}
+BATCH = [n for n in available() if n not in STREAMING]
+
+
+@pytest.mark.parametrize("name", BATCH)
+def test_batch_job_matches_sql_on_small_tables(spark, sf_small, name):
+    assert_same(getattr(jobs, name)(spark, sf_small), reference_sql(name), sf_small)
+
+
+@pytest.mark.parametrize("name", BATCH)
+def test_batch_job_matches_sql_on_odd_tables(spark, odd_dir, name):
+    assert_same(getattr(jobs, name)(spark, odd_dir), reference_sql(name), odd_dir)
+
+
+@pytest.mark.parametrize("name", sorted(STREAMING))
+def test_stream_and_table_jobs_match_sql(spark, odd_dir, name):
+    assert_same(getattr(jobs, name)(spark, odd_dir), reference_sql(name), odd_dir)
