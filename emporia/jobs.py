@@ -23,7 +23,7 @@ from emporia.sources.streams import stream_table
 from emporia.sources.tables import Tables
 from emporia.streaming import feeds
 from emporia.streaming.locations import new_job_folder
-from emporia.streaming.sinks import read_batches
+from emporia.streaming.sinks import json_messages, read_batches
 
 
 def _dims(spark: SparkSession, source_dir: str) -> Dimensions:
@@ -567,3 +567,41 @@ def changelog_to_warehouse(spark: SparkSession, source_dir: str, folder: str | N
     outputs.append(("order_line_state", feeds.order_line_state_table(spark, folder).read().count()))
     counts = spark.createDataFrame(outputs, "output STRING, rows BIGINT")
     return counts.unionByName(store.live_counts().withColumnRenamed("dim_table", "output"))
+
+
+# ---- published JSON messages ----------------------------------------------------------------
+
+def orders_json_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inserted orders as outgoing JSON messages (keys ascending, nulls omitted), with their seq."""
+    feed = orders.orders_feed(Tables(spark, source_dir).row_changes)
+    return _messages_with_key(feed, "seq", orders.ORDER_COLUMNS)
+
+
+def order_lines_json_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Widened inserted order lines as outgoing JSON messages, with their seq."""
+    wide = order_lines_wide(spark, source_dir)
+    return _messages_with_key(wide, "seq", [c for c in wide.columns if c != "seq"])
+
+
+def goods_json_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Widened goods changes as the 50-column outgoing JSON messages, with seq and event type."""
+    wide = goods_wide(spark, source_dir)
+    return _messages_with_key(wide, ["seq", "eventType"], goods.GOODS_FEED_COLUMNS)
+
+
+def cart_json_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Widened cart events as outgoing JSON messages, with their msg_id."""
+    wide = cart_wide(spark, source_dir)
+    return _messages_with_key(wide, "msg_id", [c for c in wide.columns if c != "msg_id"])
+
+
+def click_log_json_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Widened click-log rows as outgoing JSON messages."""
+    wide = click_log_wide(spark, source_dir)
+    return json_messages(wide).withColumnRenamed("value", "json")
+
+
+def _messages_with_key(df: DataFrame, key: str | list[str], columns: list[str]) -> DataFrame:
+    keys = [key] if isinstance(key, str) else key
+    payload = F.to_json(F.struct(*[F.col(c) for c in sorted(columns)]))
+    return df.select(*keys, payload.alias("json"))
