@@ -57,7 +57,8 @@ def select_map_texts(df: DataFrame, keep: Sequence[str], names: Sequence[str], p
     return record.select(*keep, *[F.col("_record")[n].alias(prefix + n) for n in names])
 
 
-def _problem(raw: Column, parsed: Column, field: Field) -> Column:
+def field_problem(raw: Column, parsed: Column, field: Field) -> Column:
+    """Why a field stops a change from being used: missing, or present but invalid."""
     if field.type == "string":
         return F.when(raw.isNull(), F.lit(f"missing {field.name}"))
     return (
@@ -88,7 +89,7 @@ def type_changes(
     parsed = raw.select(
         *keep, *raw_name.values(),
         *[parse_typed(F.col(raw_name[f.name]), f.type).alias(f.name) for f in fields])
-    problems = {f.name: _problem(F.col(raw_name[f.name]), F.col(f.name), f) for f in fields}
+    problems = {f.name: field_problem(F.col(raw_name[f.name]), F.col(f.name), f) for f in fields}
     key_problem = problems[key]
     field_problems = [problems[f.name] for f in fields if f.numeric and f.name != key]
     reason = (

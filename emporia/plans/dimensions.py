@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emporia.operators.changes import REASON, route_by_table, type_changes, usable
-from emporia.operators.replay import change_rows, replay, snapshot_rows
+from emporia.functions.numbers import parse_typed
+from emporia.operators.changes import (
+    REASON, evaluated_once, field_problem, route_by_table, select_map_texts, type_changes, usable,
+)
+from emporia.operators.replay import DELETED, SNAPSHOT_ORDER, change_rows, latest_by_key, replay, snapshot_rows
 from emporia.schemas import DELETE_EVENT, DIMENSIONS, UPSERT_EVENTS, DimensionSpec
 
 APPLIED_EVENTS = (*UPSERT_EVENTS, DELETE_EVENT)
@@ -66,17 +69,81 @@ def dimension_rejects(changes: DataFrame, spec: DimensionSpec) -> DataFrame:
         "seq", "tableName", "eventType", F.col(REASON).alias("reason"))
 
 
+def synced_together(snapshots: dict[str, DataFrame], changes: DataFrame,
+                    specs: tuple[DimensionSpec, ...] = DIMENSIONS) -> dict[str, DataFrame]:
+    """Every dimension replayed in one aggregation over one scan of the change log.
+
+    The changes of all source tables are read and typed in a single
+    projection (each row is typed by its own table's rules), the snapshot rows
+    join them, and one ``max_by`` per (dimension, key) picks the latest row.
+    Each dimension is a slice of that result.  The slices are taken behind a
+    generator boundary, so their filters are not pushed into the scan and all
+    slices reuse the one shuffle instead of scanning the log once each.
+    """
+    names = sorted({f.name for spec in specs for f in spec.fields})
+    keep = ["seq", "tableName", "eventType"]
+    routed = route_by_table(changes, [spec.source_table for spec in specs]).where(
+        F.col("eventType").isin(list(APPLIED_EVENTS)))
+    raw = select_map_texts(routed, keep, names, prefix="_raw_")
+    typed_parts = []
+    for spec in specs:
+        values, reason = typed_record(spec, "_raw_")
+        usable = reason.isNull()
+        typed_parts.append(F.when((F.col("tableName") == spec.source_table) & usable, values).alias(spec.name))
+    staged = evaluated_once(raw, keep, F.struct(*typed_parts), "_t").select(*keep, "_t.*")
+    change_candidates = staged.select(
+        F.coalesce(*[F.when(F.col(spec.name).isNotNull(), F.lit(spec.name)) for spec in specs]).alias("_dim"),
+        F.coalesce(*[F.col(spec.name)[spec.key].cast("string") for spec in specs]).alias("_key"),
+        F.col("seq"),
+        (F.col("eventType") == DELETE_EVENT).alias(DELETED),
+        *[F.col(spec.name) for spec in specs],
+    ).where(F.col("_dim").isNotNull())
+    out = change_candidates
+    for spec in specs:
+        snap = snapshots[spec.name].select(
+            F.lit(spec.name).alias("_dim"), F.col(spec.key).cast("string").alias("_key"),
+            F.lit(None).cast("bigint").alias("seq"), F.lit(False).alias(DELETED),
+            *[(F.struct(*spec.columns) if other.name == spec.name else
+               F.lit(None).cast(change_candidates.schema[other.name].dataType)).alias(other.name)
+              for other in specs])
+        out = out.unionByName(snap)
+    ordered = out.withColumn("_order", F.coalesce(F.col("seq"), F.lit(SNAPSHOT_ORDER)))
+    latest = latest_by_key(ordered, ["_dim", "_key"], "_order")
+    latest = evaluated_once(latest, [], F.struct(*latest.columns), "_l").select("_l.*")
+    live = latest.where(~F.col(DELETED))
+    return {spec.name: live.where(F.col("_dim") == spec.name).select(f"{spec.name}.*") for spec in specs}
+
+
+def typed_record(spec: DimensionSpec, raw_prefix: str) -> tuple[F.Column, F.Column]:
+    """(struct of the spec's typed fields, reject reason) from raw text columns."""
+    raws = {f.name: F.col(f"{raw_prefix}{f.name}") for f in spec.fields}
+    parsed = {f.name: parse_typed(raws[f.name], f.type) for f in spec.fields}
+    values = F.struct(*[parsed[f.name].alias(f.name) for f in spec.fields])
+    problems = {f.name: field_problem(raws[f.name], parsed[f.name], f) for f in spec.fields}
+    others = [problems[f.name] for f in spec.fields if f.numeric and f.name != spec.key]
+    reason = (
+        F.when(F.col("eventType") == DELETE_EVENT, problems[spec.key])
+        .otherwise(F.coalesce(problems[spec.key], *others) if others else problems[spec.key])
+    )
+    return values, reason
+
+
 class Dimensions:
     """Bootstrap and synced dimension tables of one set of raw tables."""
 
     def __init__(self, tables):
         self.tables = tables
+        self._synced: dict[str, DataFrame] | None = None
 
     def bootstrap(self, spec: DimensionSpec) -> DataFrame:
         return bootstrap(self.tables(spec.snapshot_table), spec)
 
     def synced(self, spec: DimensionSpec) -> DataFrame:
-        return synced(self.bootstrap(spec), self.tables("row_changes"), spec)
+        """The synced dimension, a slice of the shared replay of all five."""
+        return self.all_synced()[spec.name]
 
     def all_synced(self) -> dict[str, DataFrame]:
-        return {spec.name: self.synced(spec) for spec in DIMENSIONS}
+        if self._synced is None:
+            snapshots = {spec.name: self.bootstrap(spec) for spec in DIMENSIONS}
+            self._synced = synced_together(snapshots, self.tables("row_changes"))
+        return self._synced
