@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from emporia.functions.numbers import parse_typed
 from emporia.operators.changes import (
-    REASON, evaluated_once, field_problem, route_by_table, select_map_texts, type_changes, usable,
+    REASON, evaluated_once, field_problem, map_text, route_by_table, type_changes, usable,
 )
 from emporia.operators.replay import DELETED, SNAPSHOT_ORDER, change_rows, latest_by_key, replay, snapshot_rows
 from emporia.schemas import DELETE_EVENT, DIMENSIONS, UPSERT_EVENTS, DimensionSpec
@@ -80,17 +80,18 @@ def synced_together(snapshots: dict[str, DataFrame], changes: DataFrame,
     generator boundary, so their filters are not pushed into the scan and all
     slices reuse the one shuffle instead of scanning the log once each.
     """
-    names = sorted({f.name for spec in specs for f in spec.fields})
     keep = ["seq", "tableName", "eventType"]
     routed = route_by_table(changes, [spec.source_table for spec in specs]).where(
         F.col("eventType").isin(list(APPLIED_EVENTS)))
-    raw = select_map_texts(routed, keep, names, prefix="_raw_")
+    # Each row is typed only by the branch of its own table, with that table's
+    # few map lookups.
     typed_parts = []
     for spec in specs:
-        values, reason = typed_record(spec, "_raw_")
-        usable = reason.isNull()
-        typed_parts.append(F.when((F.col("tableName") == spec.source_table) & usable, values).alias(spec.name))
-    staged = evaluated_once(raw, keep, F.struct(*typed_parts), "_t").select(*keep, "_t.*")
+        values, reason = typed_record(spec)
+        typed_parts.append(
+            F.when(F.col("tableName") == spec.source_table,
+                   F.when(reason.isNull(), values)).alias(spec.name))
+    staged = evaluated_once(routed, keep, F.struct(*typed_parts), "_t").select(*keep, "_t.*")
     change_candidates = staged.select(
         F.coalesce(*[F.when(F.col(spec.name).isNotNull(), F.lit(spec.name)) for spec in specs]).alias("_dim"),
         F.coalesce(*[F.col(spec.name)[spec.key].cast("string") for spec in specs]).alias("_key"),
@@ -114,9 +115,9 @@ def synced_together(snapshots: dict[str, DataFrame], changes: DataFrame,
     return {spec.name: live.where(F.col("_dim") == spec.name).select(f"{spec.name}.*") for spec in specs}
 
 
-def typed_record(spec: DimensionSpec, raw_prefix: str) -> tuple[F.Column, F.Column]:
-    """(struct of the spec's typed fields, reject reason) from raw text columns."""
-    raws = {f.name: F.col(f"{raw_prefix}{f.name}") for f in spec.fields}
+def typed_record(spec: DimensionSpec) -> tuple[F.Column, F.Column]:
+    """(struct of the spec's typed fields, reject reason) of a change row's map."""
+    raws = {f.name: map_text(f.name) for f in spec.fields}
     parsed = {f.name: parse_typed(raws[f.name], f.type) for f in spec.fields}
     values = F.struct(*[parsed[f.name].alias(f.name) for f in spec.fields])
     problems = {f.name: field_problem(raws[f.name], parsed[f.name], f) for f in spec.fields}
@@ -129,20 +130,32 @@ def typed_record(spec: DimensionSpec, raw_prefix: str) -> tuple[F.Column, F.Colu
 
 
 class Dimensions:
-    """Bootstrap and synced dimension tables of one set of raw tables."""
+    """Bootstrap and synced dimension tables of one set of raw tables.
+
+    By default each dimension is replayed on its own: its scan of the change
+    log carries the table-name filter down to parquet, so with a log stored
+    by table it reads only that table's changes.  ``one_scan`` replays all
+    five from a single scan instead (:func:`synced_together`), which pays off
+    when the log is one large unpartitioned table; on small logs the wider
+    rows cost more than the scans they save.
+    """
 
-    def __init__(self, tables):
+    def __init__(self, tables, one_scan: bool = False):
         self.tables = tables
+        self.one_scan = one_scan
         self._synced: dict[str, DataFrame] | None = None
 
     def bootstrap(self, spec: DimensionSpec) -> DataFrame:
         return bootstrap(self.tables(spec.snapshot_table), spec)
 
     def synced(self, spec: DimensionSpec) -> DataFrame:
-        """The synced dimension, a slice of the shared replay of all five."""
-        return self.all_synced()[spec.name]
+        if self.one_scan:
+            return self.all_synced()[spec.name]
+        return synced(self.bootstrap(spec), self.tables("row_changes"), spec)
 
     def all_synced(self) -> dict[str, DataFrame]:
+        if not self.one_scan:
+            return {spec.name: self.synced(spec) for spec in DIMENSIONS}
         if self._synced is None:
             snapshots = {spec.name: self.bootstrap(spec) for spec in DIMENSIONS}
             self._synced = synced_together(snapshots, self.tables("row_changes"))

@@ -112,3 +112,14 @@ def test_category_and_org_dimensions_keep_text_and_integers(spark):
     assert dimensions.synced(org_snap, org_changes, DIM_ORG).count() == 0
     assert dimensions.dimension_rejects(org_changes, DIM_ORG).first().reason == "invalid parentId"
     assert DIM_SHOPS.key == "shopId"
+
+
+def test_one_scan_replay_equals_separate_replays(spark, odd_dir):
+    from tests.compare import spark_rows
+    from emporia.plans.dimensions import Dimensions
+    from emporia.schemas import DIMENSIONS
+    from emporia.sources.tables import Tables
+    tables = Tables(spark, odd_dir)
+    separate, shared = Dimensions(tables), Dimensions(tables, one_scan=True)
+    for spec in DIMENSIONS:
+        assert spark_rows(separate.synced(spec)) == spark_rows(shared.synced(spec)), spec.name
