@@ -21,7 +21,7 @@ from emporia.plans.dimensions import Dimensions
 from emporia.schemas import DIM_GOODS, DIM_GOODS_CATS, DIM_ORG, DIM_SHOP_CATS, DIM_SHOPS, DIMENSIONS
 from emporia.sources.streams import stream_table
 from emporia.sources.tables import Tables
-from emporia.streaming import feeds
+from emporia.streaming import feeds, timeouts
 from emporia.streaming.locations import new_job_folder
 from emporia.streaming.sinks import json_messages, read_batches
 
@@ -605,3 +605,18 @@ def _messages_with_key(df: DataFrame, key: str | list[str], columns: list[str])
     keys = [key] if isinstance(key, str) else key
     payload = F.to_json(F.struct(*[F.col(c) for c in sorted(columns)]))
     return df.select(*keys, payload.alias("json"))
+
+
+def order_timeout_stream(spark: SparkSession, source_dir: str, folder: str | None = None,
+                         files_per_batch: int | None = None, timeout_minutes: int = 30,
+                         lateness: str = "3650 days") -> DataFrame:
+    """Unpaid-order detection run as a stateful stream; returns the flagged orders.
+
+    State per open order is kept until it is paid, deleted or past its deadline
+    by more than ``lateness``.
+    """
+    folder = folder or new_job_folder(spark, "order_timeout_stream")
+    timeouts.record_horizon(stream_table(spark, source_dir, "row_changes", files_per_batch), folder)
+    changes = stream_table(spark, source_dir, "row_changes", files_per_batch)
+    timeouts.order_timeout_stream(changes, folder, timeout_minutes, lateness)
+    return timeouts.flagged_orders(spark, folder)

@@ -9,7 +9,7 @@ FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "Broadcas
 STREAMING = {
     "click_log_stream", "cart_wide_stream", "review_incremental_load", "order_lines_stream",
     "dimension_sync_stream", "sales_per_minute_stream", "sync_dimensions", "bootstrap_dimensions",
-    "changelog_to_warehouse",
+    "changelog_to_warehouse", "order_timeout_stream",
 }
 BATCH_JOBS = sorted(
     set(available()) - STREAMING

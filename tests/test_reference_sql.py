@@ -9,6 +9,7 @@ from tests.compare import assert_same
 STREAMING = {
     "click_log_stream", "cart_wide_stream", "review_incremental_load", "order_lines_stream",
     "dimension_sync_stream", "sales_per_minute_stream", "sync_dimensions", "bootstrap_dimensions",
+    "order_timeout_stream",
 }
 BATCH = [n for n in available() if n not in STREAMING]
 

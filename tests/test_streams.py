@@ -97,3 +97,10 @@ def test_sales_per_minute_counts_every_line_however_split(spark, odd_dir, landin
     once = jobs.sales_per_minute_stream(spark, odd_dir)
     # Revenue sums may differ in the last bits with the summation order.
     assert spark_rows(streamed) == spark_rows(once)
+
+
+def test_order_timeout_stream_equals_batch_for_any_split(spark, odd_dir, landing):
+    _split(odd_dir, landing, "row_changes", 5)
+    work = tempfile.mkdtemp(prefix="timeouts-")
+    streamed = jobs.order_timeout_stream(spark, landing, folder=work, files_per_batch=1)
+    assert _rows(streamed) == _rows(jobs.order_timeout_detection(spark, odd_dir))
