@@ -4,10 +4,12 @@ State is kept per order: its first applied insert (lowest seq), and the times
 of its changes that close the window (a change with isPay 1, or a delete).
 After every micro-batch an order's status is recomputed from its state: it is
 flagged when the first insert is unpaid and no closing change falls within
-``[insert, insert + timeout]``.  An order's state is dropped once the event-time
-watermark passes its deadline, or as soon as a closing change inside the
-window settles it.  Statuses go to a keyed table, newest batch winning; the
-result keeps flagged orders whose deadline the log has reached.
+``[insert, insert + timeout]``.  A closing change inside the window settles
+the order; its state then shrinks to the first insert, so that a later
+re-insert is not taken for a new order.  State ends when the event-time
+watermark passes the deadline; a re-insert of the same order id after that
+counts as a new order.  Statuses go to a keyed table, newest batch winning;
+the result keeps flagged orders whose deadline the log has reached.
 
 The per-order function runs on Arrow batches of one order's new changes; the
 grouping, state storage and timeouts are Spark's.
@@ -49,13 +51,19 @@ def order_events(changes: DataFrame) -> DataFrame:
         F.timestamp_millis(ms).alias("event_time"))
 
 
+SETTLED = "settled"
+
+
 def _status(key, state_row, timeout_ms):
     first_seq, insert_ms, is_pay, user_id, closing = state_row
     if first_seq is None:
         return None
-    times = [int(t) for t in closing.split(",") if t] if closing else []
     deadline = insert_ms + timeout_ms
-    settled = any(insert_ms <= t <= deadline for t in times)
+    if closing == SETTLED:
+        settled = True
+    else:
+        times = [int(t) for t in closing.split(",") if t] if closing else []
+        settled = any(insert_ms <= t <= deadline for t in times)
     flagged = is_pay == 0 and not settled
     return {"orderId": key, "userId": user_id, "insert_ms": insert_ms, "deadline_ms": deadline,
             "flagged": flagged}, settled
@@ -73,7 +81,8 @@ def track_orders(timeout_ms: int):
                 yield pd.DataFrame([status[0]])
             return
         first_seq, insert_ms, is_pay, user_id, closing = state.get if state.exists else (None, None, None, None, "")
-        closing_times = [closing] if closing else []
+        was_settled = closing == SETTLED
+        closing_times = [closing] if closing and not was_settled else []
         for pdf in batches:
             inserts = pdf[pdf["eventType"] == "insert"]
             if len(inserts):
@@ -83,7 +92,7 @@ def track_orders(timeout_ms: int):
                     is_pay, user_id = int(first["isPay"]), int(first["userId"])
             closes = pdf[(pdf["eventType"] == "delete") | (pdf["isPay"] == 1)]
             closing_times.extend(str(int(t)) for t in closes["event_ms"])
-        row = (first_seq, insert_ms, is_pay, user_id, ",".join(closing_times))
+        row = (first_seq, insert_ms, is_pay, user_id, SETTLED if was_settled else ",".join(closing_times))
         status = _status(order_id, row, timeout_ms)
         # A timeout must lie after the current watermark.
         floor = state.getCurrentWatermarkMs() + 1
@@ -95,11 +104,10 @@ def track_orders(timeout_ms: int):
             state.setTimeoutTimestamp(max(newest + timeout_ms, floor))
             return
         result, settled = status
-        if settled:
-            state.remove()
-        else:
-            state.update(row)
-            state.setTimeoutTimestamp(max(result["deadline_ms"], floor))
+        # A settled order keeps only its first insert, so that a later
+        # re-insert is not taken for a new order; the state ends at its timeout.
+        state.update((first_seq, insert_ms, is_pay, user_id, SETTLED) if settled else row)
+        state.setTimeoutTimestamp(max(result["deadline_ms"], floor))
         yield pd.DataFrame([result])
     return update
 
