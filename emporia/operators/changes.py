@@ -118,3 +118,17 @@ def usable(typed: DataFrame) -> DataFrame:
 
 def rejected(typed: DataFrame) -> DataFrame:
     return typed.where(F.col(REASON).isNotNull())
+
+
+class RejectedInput(ValueError):
+    """Raised in fail-fast mode when an input row cannot be used."""
+
+
+def fail_on_rejects(rejects: DataFrame, what: str) -> None:
+    """Fail-fast mode: raise with the first rejected row instead of quarantining it.
+
+    Reads at most one row, so it stops at the first reject it finds.
+    """
+    first = rejects.limit(1).collect()
+    if first:
+        raise RejectedInput(f"{what}: {first[0].asDict()}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporia.functions.text import query_params, split_location, url_path, url_query
-from emporia.functions.times import render, render_log_time
+from emporia.functions.times import in_zone, render, render_log_time
 from emporia.operators.access_log import (
     ACCESS_LOG_COLUMNS, access_log_rows, dash_to_null, parse_lines, rejected_lines,
 )
@@ -23,17 +23,20 @@ def access_log_rejects(lines: DataFrame) -> DataFrame:
     return rejected_lines(parse_lines(lines))
 
 
-def click_log_rows(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Widened click rows plus ``_utc``, the request instant as a UTC TIMESTAMP_NTZ."""
+def click_log_rows(lines: DataFrame, blocks: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Widened click rows plus ``_utc``, the request instant as a UTC TIMESTAMP_NTZ.
+
+    ``requestDateTime`` is rendered in ``zone``.
+    """
     rows = access_log_rows(parse_lines(lines))
     located = locate(rows, F.col("ip"), blocks, out="_location")
     located = with_province_city(located, "_location")
-    return located.withColumn("requestDateTime", render(F.col("_utc")))
+    return located.withColumn("requestDateTime", render(in_zone(F.col("_utc"), zone)))
 
 
-def click_log_wide(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each kept line with client province and city and the request time in UTC."""
-    return click_log_rows(lines, blocks).select(*CLICK_LOG_COLUMNS)
+def click_log_wide(lines: DataFrame, blocks: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Each kept line with client province and city and the request time in ``zone``."""
+    return click_log_rows(lines, blocks, zone).select(*CLICK_LOG_COLUMNS)
 
 
 def access_log_details(lines: DataFrame) -> DataFrame:

@@ -36,8 +36,14 @@ GOODS_FEED_COLUMNS = GOODS_WIDE_COLUMNS[2:]
 
 
 def widen_goods_changes(changes: DataFrame, cats: DataFrame, shops: DataFrame, org: DataFrame,
-                        shop_cats: DataFrame) -> DataFrame:
-    """Every goods change with lookups resolved and ``reason`` (null when publishable)."""
+                        shop_cats: DataFrame, swap_shop_categories: bool = False) -> DataFrame:
+    """Every goods change with lookups resolved and ``reason`` (null when publishable).
+
+    In-shop categories map first to first and second to second;
+    ``swap_shop_categories`` publishes the category found for the second id in
+    the first pair of columns and the reverse, for feeds whose consumers
+    expect the roles crossed.
+    """
     routed = route_by_table(changes, "goods")
     names = [*GOODS_SOURCE_COLUMNS, "goodsCatId", "shopCatId1", "shopCatId2"]
     base = select_map_texts(routed, ["seq", "eventType"], names, prefix="_t_")
@@ -45,7 +51,10 @@ def widen_goods_changes(changes: DataFrame, cats: DataFrame, shops: DataFrame, o
     base = base.withColumn("_leaf_cat", parse_integer(F.col("_t_goodsCatId"), "int"))
     out = category_chain(base, F.col("_leaf_cat").cast("string"), cats)
     out = shop_chain(out, F.col("_t_shopId"), shops, org, by_text=True)
-    out = shop_category_pair(out, F.col("_t_shopCatId1"), F.col("_t_shopCatId2"), shop_cats)
+    first, second = F.col("_t_shopCatId1"), F.col("_t_shopCatId2")
+    if swap_shop_categories:
+        first, second = second, first
+    out = shop_category_pair(out, first, second, shop_cats)
     reason = (
         F.when(F.col("_t_goodsId").isNull(), F.lit("missing goodsId"))
         .when(F.col("_goods_id").isNull(), F.lit("invalid goodsId"))

@@ -47,11 +47,11 @@ def normalize_epoch_time(cart_events: DataFrame) -> DataFrame:
     )
 
 
-def comments_wide(reviews: DataFrame, goods: DataFrame) -> DataFrame:
+def comments_wide(reviews: DataFrame, goods: DataFrame, zone: str = "UTC") -> DataFrame:
     """Each review with createTime rendered and the goods name and shop attached.
 
     The goods key is compared as text, so leading zeros or spaces miss; a miss
-    gives goodsName "" and shopId 0.
+    gives goodsName "" and shopId 0.  ``createTime`` is rendered in ``zone``.
     """
     dim = goods.select(
         F.col("goodsId").cast("string").alias("_g_key"),
@@ -60,7 +60,7 @@ def comments_wide(reviews: DataFrame, goods: DataFrame) -> DataFrame:
     hit = found("_g_key")
     return joined.select(
         "msg_id", "userId", "userName", "orderGoodsId", "starScore", "comments", "assetsViedoJSON",
-        render_epoch_ms(F.col("timestamp"), "UTC").alias("createTime"),
+        render_epoch_ms(F.col("timestamp"), zone).alias("createTime"),
         "goodsId",
         F.when(hit, F.col("_g_name")).otherwise(F.lit("")).alias("goodsName"),
         F.when(hit, F.col("_g_shop")).otherwise(F.lit(0).cast("bigint")).alias("shopId"),
@@ -95,11 +95,12 @@ def cart_context(context: DataFrame) -> DataFrame:
     )
 
 
-def cart_wide(cart_events: DataFrame, context: DataFrame, blocks: DataFrame) -> DataFrame:
+def cart_wide(cart_events: DataFrame, context: DataFrame, blocks: DataFrame, zone: str = "UTC") -> DataFrame:
     """Each cart event with price, names, shop location and client location.
 
     All seven dimension lookups must hit; otherwise every added column,
-    client location included, keeps its default (0.0 or "").
+    client location included, keeps its default (0.0 or "").  ``addTime`` is
+    rendered in ``zone``.
     """
     ctx = cart_context(context)
     joined = cart_events.join(ctx, F.col("goodsId") == F.col("_c_key"), "left")
@@ -114,7 +115,7 @@ def cart_wide(cart_events: DataFrame, context: DataFrame, blocks: DataFrame) ->
     }
     return located.select(
         "msg_id", "goodsId", "userId", "count", "guid",
-        render_epoch_ms(F.col("addTime"), "UTC").alias("addTime"),
+        render_epoch_ms(F.col("addTime"), zone).alias("addTime"),
         "ip",
         *[col.alias(name) for name, col in looked_up.items()],
         F.when(has_loc, p).otherwise(F.lit("")).alias("clientProvince"),

@@ -123,3 +123,34 @@ def test_one_scan_replay_equals_separate_replays(spark, odd_dir):
     separate, shared = Dimensions(tables), Dimensions(tables, one_scan=True)
     for spec in DIMENSIONS:
         assert spark_rows(separate.synced(spec)) == spark_rows(shared.synced(spec)), spec.name
+
+
+def test_output_zone_and_swapped_shop_categories(spark, odd_dir):
+    from emporia import jobs
+    from emporia.plans import clicks, goods
+    from emporia.operators.geo import checked_blocks
+    from emporia.sources.tables import Tables
+    from emporia.schemas import DIM_GOODS_CATS, DIM_ORG, DIM_SHOP_CATS, DIM_SHOPS
+    from emporia.plans.dimensions import Dimensions
+    t = Tables(spark, odd_dir)
+    utc = clicks.click_log_wide(t("access_lines"), checked_blocks(t("ip_ranges")))
+    sh = clicks.click_log_wide(t("access_lines"), checked_blocks(t("ip_ranges")), zone="Asia/Shanghai")
+    pairs = utc.select("requestTime", F.col("requestDateTime").alias("u")).distinct().join(
+        sh.select("requestTime", F.col("requestDateTime").alias("s")).distinct(), "requestTime").limit(50).collect()
+    for r in pairs:
+        fmt = "%Y-%m-%d %H:%M:%S"
+        assert dt.datetime.strptime(r.s, fmt) - dt.datetime.strptime(r.u, fmt) == dt.timedelta(hours=8)
+    d = Dimensions(t)
+    args = (t("row_changes"), d.synced(DIM_GOODS_CATS), d.synced(DIM_SHOPS), d.synced(DIM_ORG), d.synced(DIM_SHOP_CATS))
+    straight = {r.seq: (r.shopCatId1, r.shopCatId2) for r in goods.goods_wide(goods.widen_goods_changes(*args)).collect()}
+    crossed = {r.seq: (r.shopCatId2, r.shopCatId1)
+               for r in goods.goods_wide(goods.widen_goods_changes(*args, swap_shop_categories=True)).collect()}
+    assert straight == crossed and len(straight) == jobs.goods_wide(spark, odd_dir).dropDuplicates(["seq"]).count()
+
+
+def test_fail_fast_mode_raises_on_the_first_reject(spark, odd_dir):
+    from emporia import jobs
+    from emporia.operators.changes import RejectedInput, fail_on_rejects
+    with pytest.raises(RejectedInput):
+        fail_on_rejects(jobs.change_rejects(spark, odd_dir), "change log")
+    fail_on_rejects(jobs.change_rejects(spark, odd_dir).limit(0), "change log")
