@@ -324,7 +324,8 @@ def top_goods_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _click_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clicks.click_log_rows(Tables(spark, source_dir)("access_lines"), _ip_blocks(spark, source_dir))
+    # Traffic reports read no location, so they skip the IP range join.
+    return clicks.click_rows_unlocated(Tables(spark, source_dir)("access_lines"))
 
 
 def pv_uv_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:

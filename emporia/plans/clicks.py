@@ -34,6 +34,16 @@ def click_log_rows(lines: DataFrame, blocks: DataFrame, zone: str = "UTC") -> Da
     return located.withColumn("requestDateTime", render(in_zone(F.col("_utc"), zone)))
 
 
+def click_rows_unlocated(lines: DataFrame, zone: str = "UTC") -> DataFrame:
+    """The click-log rows without the IP lookup, for reports that never use the location.
+
+    Same rows as :func:`click_log_rows` (one per kept line), so the range join
+    is skipped where nothing reads province or city.
+    """
+    rows = access_log_rows(parse_lines(lines))
+    return rows.withColumn("requestDateTime", render(in_zone(F.col("_utc"), zone)))
+
+
 def click_log_wide(lines: DataFrame, blocks: DataFrame, zone: str = "UTC") -> DataFrame:
     """Each kept line with client province and city and the request time in ``zone``."""
     return click_log_rows(lines, blocks, zone).select(*CLICK_LOG_COLUMNS)
