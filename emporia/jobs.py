@@ -164,6 +164,11 @@ def _goods_context(spark: SparkSession, source_dir: str) -> DataFrame:
         d.synced(DIM_GOODS), d.synced(DIM_GOODS_CATS), d.synced(DIM_SHOPS), d.synced(DIM_ORG))
 
 
+def _category_context(spark: SparkSession, source_dir: str) -> DataFrame:
+    d = _dims(spark, source_dir)
+    return order_lines.category_context(d.synced(DIM_GOODS), d.synced(DIM_GOODS_CATS))
+
+
 def goods_category_levels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each goods item's leaf category resolved into three levels."""
     d = _dims(spark, source_dir)
@@ -377,7 +382,7 @@ def cart_adds_by_province(spark: SparkSession, source_dir: str) -> DataFrame:
 def cart_to_order_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of cart adds followed within 24 hours by an order of the same goods."""
     changes = Tables(spark, source_dir).row_changes
-    lines = order_lines.order_lines_wide_with_time(changes, _goods_context(spark, source_dir))
+    lines = order_lines.kept_inserted_lines(changes, _category_context(spark, source_dir))
     return reports.cart_to_order_conversion(
         cart_events_table(spark, source_dir), lines, orders.orders_feed(changes))
 
@@ -394,8 +399,8 @@ def review_rating_by_shop(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def goods_conversion_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Detail-page views, cart adds and units sold per goods item."""
-    lines = order_lines.order_lines_wide_with_time(
-        Tables(spark, source_dir).row_changes, _goods_context(spark, source_dir))
+    lines = order_lines.kept_inserted_lines(
+        Tables(spark, source_dir).row_changes, _category_context(spark, source_dir))
     return reports.goods_conversion_funnel(
         _click_rows(spark, source_dir), _kept_cart_messages(spark, source_dir), lines)
 

@@ -40,6 +40,27 @@ def goods_context(goods: DataFrame, cats: DataFrame, shops: DataFrame, org: Data
     return g
 
 
+def category_context(goods: DataFrame, cats: DataFrame) -> DataFrame:
+    """One row per goods item with its category chain only: enough to tell kept lines from rejects."""
+    g = goods.select(F.col("goodsId").alias("_g_id"), F.col("goodsCatId").alias("_g_cat"))
+    return category_chain(g, F.col("_g_cat").cast("string"), cats)
+
+
+def kept_inserted_lines(changes: DataFrame, categories: DataFrame) -> DataFrame:
+    """The inserted order lines that the wide feed keeps, with their own values only.
+
+    A line is kept or rejected by its numbers, its goods and its category
+    chain; shop and region lookups never reject, so reports that need no shop
+    columns skip those joins.
+    """
+    typed = inserts_only(typed_order_lines(changes))
+    joined = typed.join(categories, F.col("goodsId") == F.col("_g_id"), "left")
+    reason = F.coalesce(
+        F.col(REASON), F.when(F.col("_g_id").isNull(), F.lit("unknown goods")), category_problem())
+    return joined.where(reason.isNull()).select(
+        "seq", "executeTime", "ogId", "orderId", "goodsId", "goodsNum", "goodsPrice")
+
+
 def wide_columns(shop_id: F.Column) -> dict[str, F.Column]:
     """Looked-up columns of a widened order line or goods row, with miss defaults, by name."""
     shop_hit = found("_shop_id")

@@ -12,7 +12,12 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        base = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a SparkContext handle (such as Spark Connect) only have the setting.
+        base = None
+    base = base or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for job state and outputs")
     return base.rstrip("/")
