@@ -38,14 +38,16 @@ def dimension_versions(snapshot_dim: DataFrame, changes: DataFrame, spec: Dimens
     return snap.unionByName(applied)
 
 
-def as_of(facts: DataFrame, key: Column, versions: DataFrame, out: str, bucket_range: tuple[int, int]) -> DataFrame:
+def as_of(facts: DataFrame, key: Column, versions: DataFrame, out: str, bucket_range: tuple[int, int],
+          cut_lineage: bool = True) -> DataFrame:
     """Add ``out``: the version of ``key`` current just before each fact's ``_o`` (null if none or deleted).
 
     ``facts`` must have an ``_o`` column (its seq); all its columns ride along
     in one struct through the merge, so no join back is needed.  A fact whose
     key is null gets its own group (keyed by its ``_o``), so missing keys never
-    pile up in one task.  The result is checkpointed: chained as-of steps
-    would otherwise grow the plan with every step.
+    pile up in one task.  With ``cut_lineage`` (the default) the result is
+    checkpointed: chained as-of steps would otherwise grow the plan with every
+    step.
     """
     lo, hi = bucket_range
     vtype = versions.schema["_v"].dataType
@@ -64,15 +66,16 @@ def as_of(facts: DataFrame, key: Column, versions: DataFrame, out: str, bucket_r
     hits = scanned.where(F.col("_fact").isNotNull()).select(
         *[F.col(f"_fact.{c}").alias(c) for c in fact_cols],
         F.when(~F.col("_asof.deleted"), F.col("_asof")).alias(out))
-    return hits.checkpoint()
+    return hits.checkpoint() if cut_lineage else hits
 
 
 def order_lines_point_in_time(changes: DataFrame, snapshots: dict[str, DataFrame],
-                              specs: dict[str, DimensionSpec]) -> DataFrame:
+                              specs: dict[str, DimensionSpec], cut_every: int = 1) -> DataFrame:
     """Inserted order lines (one per distinct seq) widened as of their own seq.
 
     ``snapshots`` and ``specs`` hold the bootstrap tables and definitions under
-    the names goods, goods_cats, shops and org.
+    the names goods, goods_cats, shops and org.  Lineage is cut after every
+    ``cut_every``-th as-of step and after the last.
     """
     lo, hi = bounds(changes, "seq")
     rng = (lo, hi)
@@ -84,13 +87,18 @@ def order_lines_point_in_time(changes: DataFrame, snapshots: dict[str, DataFrame
     shops_v = dimension_versions(snapshots["shops"], changes, specs["shops"], "bigint")
     org_v = dimension_versions(snapshots["org"], changes, specs["org"], "bigint")
 
-    out = as_of(facts, F.col("goodsId"), goods_v, "_g", rng)
-    out = as_of(out, F.col("_g.goodsCatId").cast("string"), cats_v, "_c3", rng)
-    out = as_of(out, F.col("_c3.parentId"), cats_v, "_c2", rng)
-    out = as_of(out, F.col("_c2.parentId"), cats_v, "_c1", rng)
-    out = as_of(out, F.col("_g.shopId"), shops_v, "_s", rng)
-    out = as_of(out, F.col("_s.areaId"), org_v, "_city", rng)
-    out = as_of(out, F.col("_city.parentId"), org_v, "_region", rng)
+    steps = [
+        (F.col("goodsId"), goods_v, "_g"),
+        (F.col("_g.goodsCatId").cast("string"), cats_v, "_c3"),
+        (F.col("_c3.parentId"), cats_v, "_c2"),
+        (F.col("_c2.parentId"), cats_v, "_c1"),
+        (F.col("_g.shopId"), shops_v, "_s"),
+        (F.col("_s.areaId"), org_v, "_city"),
+        (F.col("_city.parentId"), org_v, "_region"),
+    ]
+    out = facts
+    for i, (key, versions, name) in enumerate(steps, 1):
+        out = as_of(out, key, versions, name, rng, cut_lineage=(i % cut_every == 0 or i == len(steps)))
 
     c3_id = parse_integer(F.col("_g.goodsCatId").cast("string"), "int")
     c2_id = parse_integer(F.col("_c3.parentId"), "int")
