@@ -8,7 +8,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(job: str) -> str:
+def restatement(job: str) -> str:
     return resources.files(__name__).joinpath(f"{job}.sql").read_text(encoding="utf-8")
 
 

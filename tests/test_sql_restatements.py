@@ -3,7 +3,7 @@
 import pytest
 
 from emporia import jobs
-from emporia.plans.sql import available, reference_sql
+from emporia.plans.sql import available, restatement
 from tests.compare import assert_same
 
 STREAMING = {
@@ -16,14 +16,14 @@ BATCH = [n for n in available() if n not in STREAMING]
 
 @pytest.mark.parametrize("name", BATCH)
 def test_batch_job_matches_sql_on_small_tables(spark, sf_small, name):
-    assert_same(getattr(jobs, name)(spark, sf_small), reference_sql(name), sf_small)
+    assert_same(getattr(jobs, name)(spark, sf_small), restatement(name), sf_small)
 
 
 @pytest.mark.parametrize("name", BATCH)
 def test_batch_job_matches_sql_on_odd_tables(spark, odd_dir, name):
-    assert_same(getattr(jobs, name)(spark, odd_dir), reference_sql(name), odd_dir)
+    assert_same(getattr(jobs, name)(spark, odd_dir), restatement(name), odd_dir)
 
 
 @pytest.mark.parametrize("name", sorted(STREAMING))
 def test_stream_and_table_jobs_match_sql(spark, odd_dir, name):
-    assert_same(getattr(jobs, name)(spark, odd_dir), reference_sql(name), odd_dir)
+    assert_same(getattr(jobs, name)(spark, odd_dir), restatement(name), odd_dir)
