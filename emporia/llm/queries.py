@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm import bpe
+from emporia.llm import bpe, packing, token_files
+from emporia.llm.texts import work_folder
 from emporia.llm.vocabulary import read_vocabulary
 
 #: Vocabulary file in the folder that TOKENIZER_DIR names.
@@ -35,3 +36,16 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's ids lie in the token files, their number and checksum, read back from the files."""
+    path = work_folder(spark, "token-files")
+    token_files.write_token_files(_table(spark, folder, "documents"), _vocabulary(), path)
+    read = token_files.read_token_files(spark, path)
+    return read.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of every document in training sequences of 2048 tokens."""
+    return packing.pack_documents(_table(spark, folder, "documents"), _vocabulary(), capacity=2048)
