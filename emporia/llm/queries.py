@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm import bpe, packing, token_files
+from emporia.llm import bpe, packing, quality, simhash, token_files, toxicity
 from emporia.llm.texts import work_folder
 from emporia.llm.vocabulary import read_vocabulary
 
@@ -49,3 +49,26 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 2048 tokens."""
     return packing.pack_documents(_table(spark, folder, "documents"), _vocabulary(), capacity=2048)
+
+
+def _scored(spark: SparkSession, folder: str, score, label: str, folds: int, held: int) -> DataFrame:
+    """Scores by a classifier that learns from all labelled rows but one fold by the checksum of their id."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % folds == held
+    labels = _table(spark, folder, "labels").where(~fold).select("doc_id", F.col(label).alias("label"))
+    scores = score(_table(spark, folder, "documents"), labels)
+    return scores.select("doc_id", fold.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that each document is toxic, learned from three quarters of the labels."""
+    return _scored(spark, folder, toxicity.score_toxicity, "toxic", 4, 2)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that each document is of good quality, learned from four fifths of the labels."""
+    return _scored(spark, folder, quality.score_quality, "quality", 5, 0)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of each document and the smallest document id in its group of near-duplicates."""
+    return simhash.near_duplicates(_table(spark, folder, "documents"), shingle=3, distance=3)
