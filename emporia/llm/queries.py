@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm import bpe, packing, quality, simhash, token_files, toxicity
+from emporia.llm import approximate_search, bpe, exact_search, packing, quality, simhash, token_files, toxicity
 from emporia.llm.texts import work_folder
 from emporia.llm.vocabulary import read_vocabulary
 
@@ -72,3 +72,20 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of each document and the smallest document id in its group of near-duplicates."""
     return simhash.near_duplicates(_table(spark, folder, "documents"), shingle=3, distance=3)
+
+
+def _searched(spark: SparkSession, folder: str, find, component: str, score: str) -> DataFrame:
+    """The 20 best of all embeddings for every twentieth one."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", F.expr(f"transform(embedding, x -> {component})").alias("vector"))
+    found = find(vectors.where("vec_id % 20 = 0"), vectors, 20)
+    return found.select("query_id", "rank", "vec_id", F.col("score").cast(score).alias("score"))
+
+
+def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate nearest neighbours by inner product of every twentieth embedding."""
+    return _searched(spark, folder, approximate_search.nearest, "double(x)", "double")
+
+
+def exact_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact best matches by integer inner product of every twentieth embedding, in steps of 1/64."""
+    return _searched(spark, folder, exact_search.top_k, "case when abs(double(x)) < double('inf') then double(floor(64 * double(x))) end", "long")
