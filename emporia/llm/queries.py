@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm import approximate_search, bpe, exact_search, packing, quality, simhash, token_files, toxicity
+from emporia.llm import approximate_search, bpe, exact_search, lines, packing, quality, simhash, token_files, toxicity
 from emporia.llm.texts import work_folder
 from emporia.llm.vocabulary import read_vocabulary
 
@@ -89,3 +89,9 @@ def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def exact_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """Exact best matches by integer inner product of every twentieth embedding, in steps of 1/64."""
     return _searched(spark, folder, exact_search.top_k, "case when abs(double(x)) < double('inf') then double(floor(64 * double(x))) end", "long")
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat elsewhere: how many went, and what stays."""
+    kept = lines.drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_removed_lines", F.sha2("text", 256).alias("kept_sha256"))
