@@ -9,6 +9,8 @@ Decoding concatenates the vocabulary's strings.
 from __future__ import annotations
 
 import json
+from array import array
+from collections.abc import Iterable
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
@@ -16,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from emporia.llm.texts import map_texts
-from emporia.llm.vocabulary import byte_letters, token_ids
+from emporia.llm.vocabulary import MOST_KNOWN, byte_letters, token_ids
 
 #: How the vocabulary's own pre-tokenizer splits a text.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -40,7 +42,7 @@ class BytePairCoder:
         self.strings |= {i: content.encode() for content, i in self.special.items()}
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.split_words = regex.compile(WORDS)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
     def word(self, word: str) -> list[int]:
         """Ids of one pre-tokenized word."""
@@ -64,21 +66,22 @@ class BytePairCoder:
                 heappush(queue, (*found, ahead, (symbols[ahead], merged)))
         return [s for s in symbols if s >= 0]
 
-    def encode(self, parts: list[str]) -> list[list[int]]:
-        """Ids of each part, special tokens' strings included."""
+    def encode(self, parts: Iterable[str]) -> list[bytes]:
+        """Ids of each part as packed unsigned 32-bit integers, special tokens' strings included."""
         known, out = self.known, []
+        if len(known) > MOST_KNOWN:
+            known.clear()
         for part in parts:
-            ids: list[int] = []
+            packed = b""
             for text in self.split_special.split(part) if self.split_special and "<" in part else (part,):
                 if text in self.special:
-                    ids.append(self.special[text])
+                    packed += array("I", [self.special[text]]).tobytes()
                     continue
                 for word in self.split_words.findall(text):
                     if (found := known.get(word)) is None:
-                        found = known[word] = self.word(word)
-                    ids += found
-            out.append(ids)
-        known.clear()  # words of one batch only, so that memory stays bounded
+                        found = known[word] = array("I", self.word(word)).tobytes()
+                    packed += found
+            out.append(packed)
         return out
 
     def decode(self, ids: list[int]) -> str:
@@ -94,16 +97,13 @@ def encode_and_decode(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     32-bit integers.  A null or empty text has no ids and decodes to the empty
     string.  Other columns are ignored.
     """
-    made: list[BytePairCoder] = []
 
-    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        if not made:
-            made.append(BytePairCoder(vocabulary))
-        ids, begins = token_ids(batch.column("text"), made[0].encode)
-        decoded = [made[0].decode(ids[a:b].tolist()) for a, b in zip(begins, begins[1:])]
+    def work(batch: pa.RecordBatch, coder: BytePairCoder) -> pa.RecordBatch:
+        ids, begins = token_ids(batch.column("text"), coder.encode)
+        decoded = [coder.decode(ids[a:b].tolist()) for a, b in zip(begins, begins[1:])]
         packed = [ids[a:b].astype("<u4").tobytes() for a, b in zip(begins, begins[1:])]
         columns = [batch.column("doc_id"), pa.array(packed, pa.binary()), pa.array(decoded, pa.string())]
         return pa.record_batch(columns, ["doc_id", "ids", "decoded"])
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary, decoded string"
-    return map_texts(docs.select("doc_id", "text"), work, schema)
+    return map_texts(docs.select("doc_id", "text"), work, schema, lambda: BytePairCoder(vocabulary))

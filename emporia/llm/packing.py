@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporia.llm.texts import map_texts, stored
-from emporia.llm.vocabulary import library_encoder, token_ids
+from emporia.llm.vocabulary import Encoder, library_encoder, token_ids
 
 #: Pieces of one length are ranked in this many independent shares.
 SHARES = 64
@@ -158,12 +158,9 @@ def document_pieces(docs: DataFrame, vocabulary: bytes, capacity: int, end_id: i
     Returns ``doc_id, piece, start, length, ids_crc32``; only the first piece
     of a longer document may be shorter than ``capacity``.
     """
-    encoder: list = []
 
-    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        if not encoder:
-            encoder.append(library_encoder(vocabulary))
-        ids, begins = token_ids(batch.column("text"), encoder[0])
+    def work(batch: pa.RecordBatch, encode: Encoder) -> pa.RecordBatch:
+        ids, begins = token_ids(batch.column("text"), encode)
         ids = np.insert(ids, begins[1:], end_id).astype("<u4")
         begins = begins + np.arange(len(begins))
         lengths = np.diff(begins)
@@ -178,7 +175,8 @@ def document_pieces(docs: DataFrame, vocabulary: bytes, capacity: int, end_id: i
         return pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    return map_texts(docs.select("doc_id", "text"), work, f"doc_id {key}, piece int, start long, length long, ids_crc32 long")
+    schema = f"doc_id {key}, piece int, start long, length long, ids_crc32 long"
+    return map_texts(docs.select("doc_id", "text"), work, schema, lambda: library_encoder(vocabulary))
 
 
 def pack_documents(docs: DataFrame, vocabulary: bytes, capacity: int = 2048, end_id: int = 0) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporia.llm.labels import SAMPLE_ROWS, labelled_sample
-from emporia.llm.texts import coded, slices, stored, words
+from emporia.llm.texts import coded, slices, stored, strings, words
 
 SLOTS = 1 << 14
 WIDTH = 32
@@ -44,7 +44,7 @@ def units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for pattern, sign in SHAPES:
         shape = pc.replace_substring_regex(shape, pattern, sign)
     shape_codes, shapes = coded(shape)
-    slot = lambda names, kind: np.array([1 + crc32(n.encode(), kind) % (SLOTS - 1) for n in names.to_pylist()] or [0], np.int64)
+    slot = lambda names, kind: np.array([1 + crc32(n.encode(), kind) % (SLOTS - 1) for n in strings(names)] or [0], np.int64)
     word = slot(pc.utf8_lower(distinct), 1)[codes]
     form = slot(shapes, 2)[shape_codes][codes] if len(distinct) else word
     again = np.flatnonzero(codes[1:] == codes[:-1]) + 1

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 #: Texts are handled in slices of about this many bytes; a longer text is a slice of its own.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 
 
 def work_folder(spark: SparkSession, job: str) -> str:
@@ -42,13 +42,18 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             yield batch.slice(a, b - a)
 
 
-def map_texts(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply ``work`` to the rows of ``df`` (which has a ``text`` column) in bounded batches."""
+def map_texts(df: DataFrame, work: Callable[..., pa.RecordBatch], schema: str, tools: Callable[[], object] | None = None) -> DataFrame:
+    """Apply ``work`` to the rows of ``df`` (which has a ``text`` column) in bounded batches.
+
+    What ``tools`` makes is made once per task, given to ``work`` after the
+    batch, and let go when the task ends.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pa.set_cpu_count(1)
+        made = [tools()] if tools else []
         for batch in slices(batches):
-            yield work(batch)
+            yield work(batch, *made)
 
     return df.mapInArrow(run, schema)
 
@@ -69,9 +74,18 @@ def words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return kept[offsets], flat.filter(full)
 
 
-def spread(values: np.ndarray, starts: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def spread(values: np.ndarray, starts: np.ndarray, codes: np.ndarray, step: int = 1 << 17) -> tuple[np.ndarray, np.ndarray]:
     """Concatenate ``values[starts[c]:starts[c + 1]]`` for every code, with where each begins."""
     lengths = np.diff(starts)[codes]
     begins = np.concatenate(([0], np.cumsum(lengths)))
-    at = np.arange(begins[-1]) + np.repeat(starts[codes] - begins[:-1], lengths)
-    return values[at], begins
+    out = np.empty(begins[-1], values.dtype)
+    for k in range(0, len(codes), step):  # in steps, so that the index arrays stay small
+        some = slice(k, k + step)
+        a, b = begins[k], begins[min(k + step, len(codes))]
+        out[a:b] = values[np.arange(a, b) + np.repeat(starts[codes[some]] - begins[some][: len(codes[some])], lengths[some])]
+    return out, begins
+
+
+def strings(array: pa.Array) -> np.ndarray:
+    """The array's strings as Python objects."""
+    return array.to_numpy(zero_copy_only=False)

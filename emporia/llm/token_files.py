@@ -35,31 +35,30 @@ HELD = 0.9
 #: A chunk is closed once it holds this many ids.
 CHUNK_IDS = 1 << 20
 #: Blocks that are packed or unpacked at once.
-STEP = 4096
+STEP = 1024
 
 
 def pack(ids: np.ndarray) -> bytes:
     """Pack unsigned 32-bit ids."""
     n = len(ids)
     blocks = -(-n // BLOCK)
-    table = np.zeros(blocks * BLOCK, np.uint64)
+    table = np.zeros(blocks * BLOCK, "<u4")
     table[:n] = ids
     table[n:] = ids[-1] if n else 0
     table = table.reshape(blocks, BLOCK)
-    lowest = table.min(axis=1, initial=1 << 32)
+    lowest = table.min(axis=1, initial=(1 << 32) - 1)
     table -= lowest[:, None]
     held = int(np.ceil(HELD * BLOCK)) - 1
     typical = np.partition(table, held, axis=1)[:, held]
     widths = np.searchsorted(np.uint64(1) << np.arange(33, dtype=np.uint64), typical, side="right").astype(np.uint8)
-    over = table >> widths[:, None].astype(np.uint64)
+    over = np.where(widths < 32, table.T >> np.minimum(widths, 31), 0).T
     rows, slots = np.nonzero(over)
     starts = np.concatenate(([0], np.cumsum(widths.astype(np.int64) * BLOCK // 8)))
     area = np.zeros(starts[-1], np.uint8)
     for width in np.unique(widths[widths > 0]):
         same = np.flatnonzero(widths == width)
-        bits = np.arange(width, dtype=np.uint64)
         for some in np.array_split(same, -(-len(same) // STEP)):
-            shown = ((table[some, :, None] >> bits) & np.uint64(1)).astype(np.uint8)
+            shown = np.unpackbits(table[some].view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")[:, :width]
             packed = np.packbits(shown.reshape(len(some), -1), axis=1, bitorder="little")
             area[starts[some, None] + np.arange(packed.shape[1])] = packed
     parts = [

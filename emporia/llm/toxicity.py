@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporia.llm.labels import SAMPLE_ROWS, labelled_sample
-from emporia.llm.texts import coded, map_texts, stored, words
+from emporia.llm.texts import coded, map_texts, stored, strings, words
 
 #: Words longer than this also count as their first letters, so that new compounds are recognised.
 STEM = 5
@@ -28,6 +28,8 @@ STEM = 5
 MOST_TERMS = 4096
 NEIGHBOURS = 15
 BLOCK = 64
+#: A term must point to label 1 in at least this share of its documents.
+LEAST_SHARE = 0.8
 MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "«»“”„’‘…¿¡"
 
 
@@ -38,13 +40,13 @@ def terms_of(word: str) -> list[str]:
 
 
 def telling_terms(sample: DataFrame) -> list[str]:
-    """Terms whose documents are labelled otherwise than chance allows; ``sample`` has ``text, label``."""
+    """Terms whose documents are labelled 1 more often than chance allows; ``sample`` has ``text, label``."""
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         firsts, flat = words(batch.column("text"))
         codes, distinct = coded(flat)
         names: dict[str, int] = {}
-        own = [[names.setdefault(t, len(names)) for t in terms_of(w)] for w in distinct.to_pylist()]
+        own = [[names.setdefault(t, len(names)) for t in terms_of(w)] for w in strings(distinct)]
         document = np.repeat(np.arange(batch.num_rows), np.diff(firsts))
         label = batch.column("label").to_numpy()
         found = []
@@ -67,7 +69,7 @@ def telling_terms(sample: DataFrame) -> list[str]:
     part = lambda seen, share: F.when(seen > 0, seen * F.log(seen / (F.col("n") * share))).otherwise(0.0)
     ratio = 2 * (part(F.col("ones"), rate) + part(zero, 1 - rate))
     chance = 2 * np.log(max(2, counts.count())) + 4  # what the most extreme of so many terms reaches by chance
-    told = counts.where(ratio > F.lit(float(chance))).orderBy(ratio.desc(), "term").limit(MOST_TERMS)
+    told = counts.where(ratio > F.lit(float(chance))).where(F.col("ones") >= LEAST_SHARE * F.col("n")).orderBy(ratio.desc(), "term").limit(MOST_TERMS)
     return sorted(r.term for r in told.select("term").collect())
 
 
@@ -78,7 +80,7 @@ def term_vectors(docs: DataFrame, terms: list[str]) -> DataFrame:
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         firsts, flat = words(batch.column("text"))
         codes, distinct = coded(flat)
-        own = [[index[t] for t in terms_of(w) if t in index] for w in distinct.to_pylist()]
+        own = [[index[t] for t in terms_of(w) if t in index] for w in strings(distinct)]
         document, found = np.repeat(np.arange(batch.num_rows), np.diff(firsts)), []
         for k in range(2):
             code = np.array([x[k] if len(x) > k else -1 for x in own] or [-1], np.int64)[codes]

@@ -8,12 +8,17 @@ whole text for a fraction of the work.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from array import array
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
 
-from emporia.llm.texts import coded, spread
+from emporia.llm.texts import coded, spread, strings
+
+#: Gives the ids of each piece as packed unsigned 32-bit integers.
+Encoder = Callable[[Iterable[str]], list[bytes]]
 
 #: Last bytes of white-space characters outside ASCII, and the bytes that may come before them.
 WIDE_SPACE_END = [*range(0x80, 0x8B), 0x85, 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]
@@ -34,20 +39,21 @@ def pieces(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     low = edges[0] + 2
     at = np.flatnonzero(raw[low:] == 0x20) + low
     before = raw[at - 1]
-    at = at[~blank[before] & ~(end[before] & lead[raw[at - 2]])]
-    starts = np.union1d(at, edges[:-1][np.diff(edges) > 0]).astype(np.int64)
+    begins = np.zeros(edges[-1] + 1, bool)
+    begins[at[~blank[before] & ~(end[before] & lead[raw[at - 2]])]] = True
+    begins[edges] = True
+    starts = np.flatnonzero(begins)  # the last one is the end
     firsts = np.searchsorted(starts, edges)
-    cuts = np.append(starts, edges[-1]).astype(np.int64)
-    return firsts, pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(cuts), data)
+    return firsts, pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts.astype(np.int64)), data)
 
 
-def token_ids(texts: pa.Array, encode: Callable[[list[str]], list[list[int]]]) -> tuple[np.ndarray, np.ndarray]:
+def token_ids(texts: pa.Array, encode: Encoder) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts end to end, and where each text's ids begin (and the end)."""
     firsts, parts = pieces(texts)
     codes, distinct = coded(parts)
-    lists = encode(distinct.to_pylist())
-    starts = np.concatenate(([0], np.cumsum([len(x) for x in lists], dtype=np.int64)))
-    flat = np.fromiter((i for x in lists for i in x), np.uint32, starts[-1])
+    packed = encode(strings(distinct))
+    starts = np.concatenate(([0], np.cumsum([len(x) // 4 for x in packed], dtype=np.int64)))
+    flat = np.frombuffer(b"".join(packed), np.uint32)
     ids, begins = spread(flat, starts, codes)
     return ids, begins[firsts]
 
@@ -59,25 +65,45 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + k) for k, b in enumerate(hidden)}
 
 
-def library_encoder(vocabulary: bytes) -> Callable[[list[str]], list[list[int]]]:
+#: Words whose ids an encoder remembers at once.
+MOST_KNOWN = 300_000
+
+
+def library_encoder(vocabulary: bytes) -> Encoder:
     """Encode pieces with the tokenizers library and the vocabulary file's content."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_buffer(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    model, letters = tokenizer.model, byte_letters()
-
-    def encode(parts: list[str]) -> list[list[int]]:
-        out: list = [None] * len(parts)
+    merge, letters = tokenizer.model.tokenize, byte_letters()
+    # A word with marks behind it is two words to the library's pre-tokenizer.
+    marked = re.compile(r"( ?[^\W\d_]+)([.,;:!?]+)").fullmatch
+    known: dict[str, bytes] = {}
+
+    def word(text: str) -> bytes:
+        if (found := known.get(text)) is None:
+            found = known[text] = array("I", [t.id for t in merge(text.encode().decode("latin-1").translate(letters))]).tobytes()
+        return found
+
+    def encode(parts: Iterable[str]) -> list[bytes]:
+        if len(known) > MOST_KNOWN:
+            known.clear()
+        out: list = []
         rest = []
-        for k, part in enumerate(parts):
-            if part[part[:1] == " ":].isalpha():  # a single word goes to the merge model directly
-                out[k] = [t.id for t in model.tokenize(part.encode().decode("latin-1").translate(letters))]
+
+        for part in parts:
+            if part[part[:1] == " " :].isalpha():
+                out.append(word(part))
+            elif (found := marked(part)) and found[1][found[1][:1] == " " :].isalpha():
+                out.append(word(found[1]) + word(found[2]))
             else:
-                rest.append(k)
-        for k, found in zip(rest, tokenizer.encode_batch_fast([parts[k] for k in rest], add_special_tokens=False)):
-            out[k] = found.ids
+                rest.append((len(out), part))
+                out.append(None)
+        for k in range(0, len(rest), 10_000):  # the library's results are large
+            some = rest[k : k + 10_000]
+            for (at, _), ids in zip(some, tokenizer.encode_batch_fast([part for _, part in some], add_special_tokens=False)):
+                out[at] = array("I", ids.ids).tobytes()
         return out
 
     return encode

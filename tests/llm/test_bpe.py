@@ -54,4 +54,4 @@ def test_empty_table(spark, vocabulary):
 
 def test_broken_characters_decode_to_replacement(vocabulary):
     coder = BytePairCoder(vocabulary)
-    assert coder.decode(coder.encode(["é"])[0][:1] if len(coder.encode(["é"])[0]) > 1 else [coder.first[0xC3]]) == "�"
+    assert coder.decode([coder.first[0xC3]]) == "\ufffd"
