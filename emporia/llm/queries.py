@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm import approximate_search, bpe, exact_search, lines, packing, quality, simhash, token_files, toxicity
+from emporia.llm import approximate_search, bpe, exact_search, lines, packing, quality, simhash, substrings, token_files, toxicity
 from emporia.llm.texts import work_folder
 from emporia.llm.vocabulary import read_vocabulary
 
@@ -95,3 +95,9 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat elsewhere: how many went, and what stays."""
     kept = lines.drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_removed_lines", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the windows of 35 words that occur elsewhere: counts, and what stays."""
+    kept = substrings.drop_repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"), window=35, respace=True)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
