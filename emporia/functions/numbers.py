@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer: optional minus sign and ASCII digits only (leading zeros allowed,
-# no spaces, no plus sign).
-INTEGER_TEXT = r"^-?[0-9]+$"
+# no spaces, no plus sign).  ``$`` would also match before a final line break.
+INTEGER_TEXT = r"^-?[0-9]+\z"
 # A decimal: optional sign, digits with an optional fraction, spaces around allowed.
-DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*\z"
 
 
 def parse_integer(text: Column, type_name: str = "bigint") -> Column:
@@ -33,4 +33,4 @@ def parse_typed(text: Column, type_name: str) -> Column:
 
 def integer_text_of(text: Column) -> Column:
     """Integer value of a text made of ASCII digits only (no sign), else null."""
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))

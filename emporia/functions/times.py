@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 # Layout of access-log times: day/month-abbreviation/year:hour:minute:second offset.
 LOG_TIME_PATTERN = "dd/MMM/yyyy:HH:mm:ss Z"
 RENDER_LENGTH = 19  # 'yyyy-MM-dd HH:mm:ss'
-
+# Epoch milliseconds of the years 1 to 9999 in UTC.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def _epoch() -> Column:
@@ -22,8 +23,8 @@ def _epoch() -> Column:
 
 
 def epoch_ms_to_utc(ms: Column) -> Column:
-    """Epoch milliseconds to a TIMESTAMP_NTZ holding the UTC wall clock."""
-    return F.timestamp_add("MILLISECOND", ms, _epoch())
+    """Epoch milliseconds to a TIMESTAMP_NTZ holding the UTC wall clock; null outside the years 1 to 9999."""
+    return F.when(ms.between(FIRST_MS, LAST_MS), F.timestamp_add("MILLISECOND", ms, _epoch()))
 
 
 def epoch_seconds_to_utc(seconds: Column) -> Column:
@@ -36,10 +37,11 @@ def utc_to_epoch_ms(utc: Column) -> Column:
 
 
 def in_zone(utc: Column, zone: str = "UTC") -> Column:
-    """Wall clock in ``zone`` of a UTC TIMESTAMP_NTZ."""
+    """Wall clock in ``zone`` of a UTC TIMESTAMP_NTZ; null if the offset leads out of the years 1 to 9999."""
     if zone.upper() in ("UTC", "Z", "ETC/UTC"):
         return utc
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    return F.when(F.year(local).between(1, 9999), local)
 
 
 def render(ntz: Column) -> Column:

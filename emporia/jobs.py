@@ -19,6 +19,7 @@ from emporia.plans import (
 )
 from emporia.plans.dimensions import Dimensions
 from emporia.schemas import DIM_GOODS, DIM_GOODS_CATS, DIM_ORG, DIM_SHOP_CATS, DIM_SHOPS, DIMENSIONS
+from emporia.sources.folders import entries
 from emporia.sources.streams import stream_table
 from emporia.sources.tables import Tables
 from emporia.streaming import feeds, timeouts
@@ -470,11 +471,16 @@ def bootstrap_dimensions(spark: SparkSession, source_dir: str, overwrite: bool =
 
 
 def sync_dimensions(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
-    """Bootstrap the dimensions, then apply the whole change log as one batch; live keys per table."""
-    store = feeds.DimensionStore(spark, folder or new_job_folder(spark, "dimensions"))
-    store.bootstrap(_snapshots(spark, source_dir))
-    changes = Tables(spark, source_dir).row_changes
-    store.apply(changes, batch_id=1)
+    """Bootstrap the dimensions once, then apply the change log; live keys per table.
+
+    Calling it again with the same ``folder`` brings the tables up to the log as
+    it then stands.  Changes that cannot be typed are written to ``rejects``.
+    """
+    folder = folder or new_job_folder(spark, "dimensions")
+    store = feeds.DimensionStore(spark, folder)
+    store.bootstrap_once(lambda: _snapshots(spark, source_dir))
+    rejects = store.apply(Tables(spark, source_dir).row_changes)
+    rejects.write.mode("overwrite").parquet(f"{folder}/rejects")
     return store.live_counts()
 
 
@@ -519,17 +525,25 @@ def click_log_stream(spark: SparkSession, source_dir: str, folder: str | None =
     return read_batches(spark, f"{folder}/clicks", schema)
 
 
+def _synced_store(spark: SparkSession, source_dir: str, folder: str) -> feeds.DimensionStore:
+    """The folder's keyed dimensions, brought up to date with the changes that arrived since the last call."""
+    store = feeds.DimensionStore(spark, f"{folder}/tables")
+    store.bootstrap_once(lambda: _snapshots(spark, source_dir))
+    feeds.dimension_sync(stream_table(spark, source_dir, "row_changes"), store, f"{folder}/dimension_sync")
+    return store
+
+
 def cart_wide_stream(spark: SparkSession, source_dir: str, folder: str | None = None,
                      files_per_batch: int | None = None) -> DataFrame:
-    """Cart messages streamed into the widened cart feed; returns all rows written."""
-    folder = folder or new_job_folder(spark, "cart_wide_stream")
-    d = _dims(spark, source_dir)
-
-    def dimensions() -> dict[str, DataFrame]:
-        return {spec.name: d.synced(spec) for spec in DIMENSIONS}
+    """Cart messages streamed into the widened cart feed; returns all rows written.
 
+    The dimensions are keyed tables, first brought up to date and then read
+    again for every batch.
+    """
+    folder = folder or new_job_folder(spark, "cart_wide_stream")
+    store = _synced_store(spark, source_dir, folder)
     msgs = stream_table(spark, source_dir, "cart_msgs", files_per_batch)
-    feeds.cart_wide_stream(msgs, dimensions, _ip_blocks(spark, source_dir), folder)
+    feeds.cart_wide_stream(msgs, store.current, _ip_blocks(spark, source_dir), folder)
     return read_batches(spark, f"{folder}/carts", cart_wide(spark, source_dir).schema)
 
 
@@ -537,8 +551,9 @@ def review_incremental_load(spark: SparkSession, source_dir: str, folder: str |
                             files_per_batch: int | None = None) -> DataFrame:
     """Load review messages not yet processed, carrying on from saved progress; returns all loaded rows."""
     folder = folder or new_job_folder(spark, "review_incremental_load")
+    store = _synced_store(spark, source_dir, folder)
     msgs = stream_table(spark, source_dir, "review_msgs", files_per_batch)
-    feeds.review_incremental_load(msgs, lambda: sync_dim_goods(spark, source_dir), folder)
+    feeds.review_incremental_load(msgs, lambda: store.table(DIM_GOODS).read(), folder)
     return read_batches(spark, f"{folder}/comments", comments_wide(spark, source_dir).schema)
 
 
@@ -565,11 +580,8 @@ def changelog_to_warehouse(spark: SparkSession, source_dir: str, folder: str | N
     feeds.changelog_to_warehouse(changes, store, folder)
     outputs = []
     for name in ("orders_feed", "order_lines", "goods_wide", "rejects"):
-        try:
-            n = spark.read.parquet(f"{folder}/{name}").count()
-        except Exception:
-            n = 0
-        outputs.append((name, n))
+        written = entries(spark, f"{folder}/{name}")
+        outputs.append((name, spark.read.parquet(f"{folder}/{name}").count() if written else 0))
     outputs.append(("order_line_state", feeds.order_line_state_table(spark, folder).read().count()))
     counts = spark.createDataFrame(outputs, "output STRING, rows BIGINT")
     return counts.unionByName(store.live_counts().withColumnRenamed("dim_table", "output"))
@@ -614,15 +626,12 @@ def _messages_with_key(df: DataFrame, key: str | list[str], columns: list[str])
 
 
 def order_timeout_stream(spark: SparkSession, source_dir: str, folder: str | None = None,
-                         files_per_batch: int | None = None, timeout_minutes: int = 30,
-                         lateness: str = "3650 days") -> DataFrame:
-    """Unpaid-order detection run as a stateful stream; returns the flagged orders.
+                         files_per_batch: int | None = None, timeout_minutes: int = 30) -> DataFrame:
+    """Unpaid-order detection over the change log read as a stream; returns the flagged orders.
 
-    State per open order is kept until it is paid, deleted or past its deadline
-    by more than ``lateness``.
+    What decides each order's timeout is kept in a keyed table, so late changes
+    count however late they come.
     """
     folder = folder or new_job_folder(spark, "order_timeout_stream")
-    timeouts.record_horizon(stream_table(spark, source_dir, "row_changes", files_per_batch), folder)
-    changes = stream_table(spark, source_dir, "row_changes", files_per_batch)
-    timeouts.order_timeout_stream(changes, folder, timeout_minutes, lateness)
-    return timeouts.flagged_orders(spark, folder)
+    timeouts.order_timeout_stream(stream_table(spark, source_dir, "row_changes", files_per_batch), folder)
+    return timeouts.flagged_orders(Tables(spark, source_dir).row_changes, folder, timeout_minutes)

@@ -12,11 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from emporia.functions.numbers import parse_integer
-
-CORRUPT = "_corrupt"
+from emporia.functions.numbers import integer_text_of, parse_integer
 
 CART_FIELDS = ("goodsId", "userId", "count", "guid", "addTime", "ip")
 REVIEW_FIELDS = (
@@ -25,28 +22,22 @@ REVIEW_FIELDS = (
 )
 
 
-def text_schema(fields: Sequence[str]) -> T.StructType:
-    return T.StructType([T.StructField(f, T.StringType()) for f in (*fields, CORRUPT)])
-
-
-def parse_object(value: Column, fields: Sequence[str]) -> Column:
-    """Struct of the fields' texts; ``_corrupt`` holds the value when it does not parse."""
-    return F.from_json(value, text_schema(fields), {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+def one_object(value: Column, schema: str) -> Column:
+    """``value`` read by ``schema`` if it is exactly one JSON object, with white space around it allowed; else null.
 
-
-def whole_object(value: Column, parsed: Column) -> Column:
-    """True when the value is exactly one complete JSON object."""
-    trimmed = F.trim(value)
-    return (
-        parsed.isNotNull()
-        & parsed[CORRUPT].isNull()
-        & trimmed.startswith("{")
-        & trimmed.endswith("}")
-    )
+    The value is read as the only element of an array with a mark behind it: a
+    value that goes on after its first object gives a second element or hides
+    the mark.
+    """
+    options = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+    framed = F.concat(F.lit('{"all":['), value, F.lit('],"end":1}'))
+    read = F.from_json(framed, f"all array<struct<{schema}>>, end int", options)
+    return F.when(value.rlike(r"^\s*\{") & (F.size(read["all"]) == 1) & (read["end"] == 1), read["all"][0])
 
 
 def _parsed(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
-    return messages.withColumn("_p", parse_object(F.col("value"), fields))
+    """``_p``: the fields' texts of a message that is one complete JSON object, else null."""
+    return messages.withColumn("_p", one_object(F.col("value"), ", ".join(f"`{f}`: string" for f in fields)))
 
 
 def cart_events(messages: DataFrame) -> DataFrame:
@@ -57,9 +48,10 @@ def cart_events(messages: DataFrame) -> DataFrame:
     """
     p = _parsed(messages, CART_FIELDS)
     add_time_text = F.col("_p.addTime")
-    add_time = F.when(add_time_text.rlike(r"^[0-9]+$"), add_time_text.try_cast("bigint"))
+    number = one_object(F.col("value"), "`addTime`: bigint")["addTime"]  # only a JSON integer reads as a number
+    add_time = F.coalesce(integer_text_of(add_time_text), number)
     reason = (
-        F.when(~whole_object(F.col("value"), F.col("_p")), F.lit("malformed JSON"))
+        F.when(F.col("_p").isNull(), F.lit("malformed JSON"))
         .when(add_time_text.isNull(), F.lit("missing addTime"))
         .when(add_time.isNull(), F.lit("addTime is not epoch milliseconds"))
     )
@@ -88,7 +80,7 @@ def review_events(messages: DataFrame) -> DataFrame:
     star = parse_integer(star_text, "int")
     stamp = parse_integer(ts_text, "bigint")
     reason = (
-        F.when(~whole_object(F.col("value"), F.col("_p")), F.lit("malformed JSON"))
+        F.when(F.col("_p").isNull(), F.lit("malformed JSON"))
         .when(star_text.isNull(), F.lit("missing starScore"))
         .when(star.isNull(), F.lit("starScore is not an integer"))
         .when(ts_text.isNull(), F.lit("missing timestamp"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporia.operators.changes import REASON, inserts_only
@@ -38,9 +38,13 @@ def applied_order_changes(changes: DataFrame) -> DataFrame:
 
 
 def current_orders(changes: DataFrame) -> DataFrame:
-    """Current state of every order after replaying its changes in seq order."""
-    applied = applied_order_changes(changes)
-    rows = change_rows(applied, ORDER_COLUMNS, F.col("eventType") == DELETE_EVENT)
+    """Current state of every order after replaying its changes in seq order.
+
+    A redelivered change has the ``seq`` of the first, so the replay drops it.
+    """
+    typed = typed_orders(changes).where(F.col("eventType").isin(*UPSERT_EVENTS, DELETE_EVENT) & F.col(REASON).isNull())
+    columns = [c for c in CURRENT_ORDER_COLUMNS if c != "seq"]
+    rows = change_rows(typed, columns, F.col("eventType") == DELETE_EVENT)
     live = replay(rows, "orderId")
     return live.select(*CURRENT_ORDER_COLUMNS)
 
@@ -97,11 +101,32 @@ def order_status_history(changes: DataFrame) -> DataFrame:
     applied = applied_order_changes(changes).select(
         "orderId", "seq", "eventType", "executeTime", "orderStatus",
         F.col("seq").alias("_order"))
-    scanned = with_next_change_time(applied, "orderId", applied)
+    scanned = with_next_change_time(applied, "orderId", changes)
     return scanned.where(F.col("eventType") != DELETE_EVENT).select(
         "orderId", "seq", "orderStatus", F.col("executeTime").alias("valid_from"), "valid_to")
 
 
+def timeout_events(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Applied inserts, and applied changes that settle an order: paid or deleted."""
+    typed = typed_orders(changes).where(F.col("eventType").isin(*UPSERT_EVENTS, DELETE_EVENT) & F.col(REASON).isNull())
+    rows = typed.select("orderId", "seq", "eventType", "executeTime", "isPay", "userId")
+    return (rows.where(F.col("eventType") == "insert"),
+            rows.where((F.col("eventType") == DELETE_EVENT) | (F.col("isPay") == 1)))
+
+
+def unpaid_orders(inserts: DataFrame, settling: DataFrame, horizon: Column, timeout_minutes: int) -> DataFrame:
+    """Orders whose first insert is unpaid and that nothing settles until their deadline.
+
+    Only deadlines that the log has reached (``horizon``) count.
+    """
+    deadline = F.timestamp_add("MINUTE", F.lit(timeout_minutes), F.col("insert_time")).alias("deadline")
+    first = inserts.select("orderId", "userId", "isPay", F.col("executeTime").alias("insert_time"))
+    candidates = first.select("*", deadline).where((F.col("isPay") == 0) & (F.col("deadline") <= horizon))
+    settled = settling.select(F.col("orderId").alias("_order"), F.col("executeTime").alias("_time"))
+    within = (F.col("orderId") == F.col("_order")) & F.col("_time").between(F.col("insert_time"), F.col("deadline"))
+    return candidates.join(settled, within, "left_anti").select("orderId", "userId", "insert_time", "deadline")
+
+
 def order_timeout_detection(changes: DataFrame, timeout_minutes: int = 30) -> DataFrame:
     """Orders still unpaid ``timeout_minutes`` after their first applied insert.
 
@@ -109,22 +134,7 @@ def order_timeout_detection(changes: DataFrame, timeout_minutes: int = 30) -> Da
     change with isPay 1 and no delete falls within [insert, insert + timeout],
     and the deadline has been reached by the log (not after its latest time).
     """
-    applied = applied_order_changes(changes)
-    first_insert = (
-        applied.where(F.col("eventType") == "insert")
-        .groupBy("orderId")
-        .agg(F.min_by(F.struct("executeTime", "isPay", "userId"), F.col("seq")).alias("_first"))
-        .select("orderId", F.col("_first.executeTime").alias("insert_time"),
-                F.col("_first.isPay").alias("_isPay"), F.col("_first.userId").alias("userId"))
-        .withColumn("deadline", F.timestamp_add("MINUTE", F.lit(timeout_minutes), F.col("insert_time")))
-    )
-    horizon = changes.select(F.max("executeTime")).scalar()
-    candidates = first_insert.where((F.col("_isPay") == 0) & (F.col("deadline") <= horizon))
-    closing = applied.where((F.col("eventType") == DELETE_EVENT) | (F.col("isPay") == 1)).select(
-        F.col("orderId").alias("_c_order"), F.col("executeTime").alias("_c_time"))
-    cond = (
-        (F.col("orderId") == F.col("_c_order"))
-        & (F.col("_c_time") >= F.col("insert_time"))
-        & (F.col("_c_time") <= F.col("deadline"))
-    )
-    return candidates.join(closing, cond, "left_anti").select("orderId", "userId", "insert_time", "deadline")
+    inserts, settling = timeout_events(changes)
+    values = F.struct("executeTime", "isPay", "userId")
+    first = inserts.groupBy("orderId").agg(F.min_by(values, F.col("seq")).alias("_first")).select("orderId", "_first.*")
+    return unpaid_orders(first, settling, changes.select(F.max("executeTime")).scalar(), timeout_minutes)

@@ -27,6 +27,7 @@ from emporia.plans.dimensions import applied_rows, dimension_rejects, typed_dime
 from emporia.plans.order_lines import STATE_COLUMNS, WIDE_LINE_COLUMNS, goods_context, widen_lines
 from emporia.functions.times import truncate
 from emporia.schemas import DELETE_EVENT, DIMENSIONS, DimensionSpec
+from emporia.sources.folders import entries
 from emporia.streaming.keyed_table import KeyedTable
 from emporia.streaming.sinks import read_batches, write_batch
 
@@ -70,16 +71,20 @@ class DimensionStore:
             counts.append((spec.name, snap.count()))
         return self.spark.createDataFrame(counts, "dim_table STRING, rows BIGINT")
 
-    def is_new(self) -> bool:
-        """True before anything was loaded; a restarted job must not load the snapshot again."""
-        return not any(self.table(spec).has_commits() for spec in DIMENSIONS)
-
     def bootstrap_once(self, snapshots: Callable[[], Dims]) -> None:
-        if self.is_new():
-            self.bootstrap(snapshots())
-
-    def apply(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        """Merge one batch of change rows into all five tables; returns the skipped changes."""
+        """Load the tables that have none yet; one whose load never finished is loaded again."""
+        new = [spec for spec in DIMENSIONS if not self.table(spec).has_commits()]
+        if new:
+            dims = snapshots()
+            for spec in new:
+                self.table(spec).load_snapshot(dims[spec.name])
+
+    def apply(self, changes: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Merge one batch of change rows into all five tables; returns the skipped changes.
+
+        Without a ``batch_id`` changes may be given again: the tables keep each
+        key's newest ``seq``, so what was applied before changes nothing.
+        """
         rejects = None
         for spec in DIMENSIONS:
             typed = typed_dimension_changes(changes, spec)
@@ -248,12 +253,10 @@ def sales_per_minute(changes: DataFrame, folder: str) -> None:
 
 def latest_batch(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Rows of the newest batch folder (the complete result of a complete-mode query)."""
-    try:
-        df = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.LongType())])).parquet(folder)
-    except Exception:
+    batches = [int(name.removeprefix("batch=")) for name in entries(spark, folder) if name.startswith("batch=")]
+    if not batches:
         return spark.createDataFrame([], schema)
-    newest = df.select(F.max("batch")).scalar()
-    return df.where(F.col("batch") == newest).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(f"{folder}/batch={max(batches)}")
 
 
 # ---- the whole change stream -----------------------------------------------------------

@@ -1,164 +1,62 @@
-"""Unpaid-order detection as a stateful stream.
-
-State is kept per order: its first applied insert (lowest seq), and the times
-of its changes that close the window (a change with isPay 1, or a delete).
-After every micro-batch an order's status is recomputed from its state: it is
-flagged when the first insert is unpaid and no closing change falls within
-``[insert, insert + timeout]``.  A closing change inside the window settles
-the order; its state then shrinks to the first insert, so that a later
-re-insert is not taken for a new order.  State ends when the event-time
-watermark passes the deadline; a re-insert of the same order id after that
-counts as a new order.  Statuses go to a keyed table, newest batch winning;
-the result keeps flagged orders whose deadline the log has reached.
-
-The per-order function runs on Arrow batches of one order's new changes; the
-grouping, state storage and timeouts are Spark's.
+"""Unpaid-order detection over a stream of changes.
+
+What decides an order's timeout is kept in a keyed table: its first applied
+insert, and each change that settles it (a change with isPay 1, or a delete).
+A batch rewrites only the parts of the table that its orders fall in, and the
+batch rule then runs over the table.  As nothing is ever forgotten, changes may
+come in any order and however late.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import types as T
 
-from emporia.functions.times import epoch_ms_to_utc, utc_to_epoch_ms
-from emporia.operators.changes import REASON
-from emporia.plans.changelog import typed_orders
-from emporia.schemas import DELETE_EVENT, UPSERT_EVENTS
+from emporia.operators.replay import DELETED
+from emporia.plans import orders
+from emporia.streaming.feeds import run_to_end
 from emporia.streaming.keyed_table import KeyedTable
 from emporia.streaming.sinks import write_batch
 
-# The per-order function runs in Python workers; shipping this module's
-# functions by value means workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-STATUS_DDL = "orderId BIGINT, userId BIGINT, insert_ms BIGINT, deadline_ms BIGINT, flagged BOOLEAN"
-STATE_DDL = "first_seq BIGINT, insert_ms BIGINT, is_pay INT, user_id BIGINT, closing STRING"
-
-
-def order_events(changes: DataFrame) -> DataFrame:
-    """Applied order changes with what the timeout needs, times as epoch milliseconds."""
-    typed = typed_orders(changes).where(
-        F.col("eventType").isin(*UPSERT_EVENTS, DELETE_EVENT) & F.col(REASON).isNull())
-    ms = utc_to_epoch_ms(F.col("executeTime"))
-    return typed.select(
-        "orderId", "seq", "eventType", "isPay", "userId", ms.alias("event_ms"),
-        F.timestamp_millis(ms).alias("event_time"))
-
-
-SETTLED = "settled"
-
-
-def _status(key, state_row, timeout_ms):
-    first_seq, insert_ms, is_pay, user_id, closing = state_row
-    if first_seq is None:
-        return None
-    deadline = insert_ms + timeout_ms
-    if closing == SETTLED:
-        settled = True
-    else:
-        times = [int(t) for t in closing.split(",") if t] if closing else []
-        settled = any(insert_ms <= t <= deadline for t in times)
-    flagged = is_pay == 0 and not settled
-    return {"orderId": key, "userId": user_id, "insert_ms": insert_ms, "deadline_ms": deadline,
-            "flagged": flagged}, settled
-
-
-def track_orders(timeout_ms: int):
-    """The per-order state function for ``applyInPandasWithState``."""
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        order_id = int(key[0])
-        if state.hasTimedOut:
-            row = state.get
-            state.remove()
-            status = _status(order_id, row, timeout_ms)
-            if status is not None:
-                yield pd.DataFrame([status[0]])
-            return
-        first_seq, insert_ms, is_pay, user_id, closing = state.get if state.exists else (None, None, None, None, "")
-        was_settled = closing == SETTLED
-        closing_times = [closing] if closing and not was_settled else []
-        for pdf in batches:
-            inserts = pdf[pdf["eventType"] == "insert"]
-            if len(inserts):
-                first = inserts.loc[inserts["seq"].idxmin()]
-                if first_seq is None or int(first["seq"]) < first_seq:
-                    first_seq, insert_ms = int(first["seq"]), int(first["event_ms"])
-                    is_pay, user_id = int(first["isPay"]), int(first["userId"])
-            closes = pdf[(pdf["eventType"] == "delete") | (pdf["isPay"] == 1)]
-            closing_times.extend(str(int(t)) for t in closes["event_ms"])
-        row = (first_seq, insert_ms, is_pay, user_id, SETTLED if was_settled else ",".join(closing_times))
-        status = _status(order_id, row, timeout_ms)
-        # A timeout must lie after the current watermark.
-        floor = state.getCurrentWatermarkMs() + 1
-        if status is None:
-            # Changes of an order whose insert has not arrived: kept for the
-            # lateness allowance past the newest of them, then dropped.
-            newest = max((int(t) for t in row[4].split(",") if t), default=floor)
-            state.update(row)
-            state.setTimeoutTimestamp(max(newest + timeout_ms, floor))
-            return
-        result, settled = status
-        # A settled order keeps only its first insert, so that a later
-        # re-insert is not taken for a new order; the state ends at its timeout.
-        state.update((first_seq, insert_ms, is_pay, user_id, SETTLED) if settled else row)
-        state.setTimeoutTimestamp(max(result["deadline_ms"], floor))
-        yield pd.DataFrame([result])
-    return update
-
-
-def order_timeout_stream(changes: DataFrame, folder: str, timeout_minutes: int = 30,
-                         lateness: str = "1 day") -> None:
-    """Run the detection over a stream of change rows until it has caught up.
-
-    ``lateness`` is how far behind the newest change a late change may
-    arrive and still count; state of an order is kept that long past its
-    deadline.
-    """
-    from emporia.streaming.feeds import run_to_end
-
-    spark = changes.sparkSession
-    timeout_ms = timeout_minutes * 60_000
-    events = order_events(changes).withWatermark("event_time", lateness)
-    statuses = events.groupBy("orderId").applyInPandasWithState(
-        track_orders(timeout_ms), STATUS_DDL, STATE_DDL, "update", GroupStateTimeout.EventTimeTimeout)
-    table = status_table(spark, folder)
+FIRST_INSERT = "insert"
+VALUES = ("executeTime", "isPay", "userId")
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("*", F.lit(batch_id).cast("bigint").alias("seq"), F.lit(False).alias("_deleted"))
-        table.merge(rows, batch_id)
 
-    run_to_end(statuses.writeStream.outputMode("update").foreachBatch(each)
-               .option("checkpointLocation", f"{folder}/checkpoint"))
+def deciding_events(changes: DataFrame) -> DataFrame:
+    """Order changes that decide timeouts, as rows of the keyed table.
 
+    Of an order's inserts the lowest ``seq`` must win, so they are ordered by
+    its negative; every settling change has a key of its own.
+    """
+    inserts, settling = orders.timeout_events(changes)
+    first = inserts.select("orderId", F.lit(FIRST_INSERT).alias("event"), (-F.col("seq")).alias("seq"), *VALUES)
+    others = settling.select("orderId", F.col("seq").cast("string").alias("event"), "seq", *VALUES)
+    return first.unionByName(others).withColumn(DELETED, F.lit(False))
 
-def record_horizon(changes: DataFrame, folder: str) -> None:
-    """Keep the newest change time seen, one small file per batch."""
-    from emporia.streaming.feeds import run_to_end
 
-    newest = changes.select(utc_to_epoch_ms(F.col("executeTime")).alias("ms"))
+def event_table(spark: SparkSession, folder: str, schema: T.StructType) -> KeyedTable:
+    fields = [schema[name] for name in ("orderId", "event", "seq", *VALUES)]
+    return KeyedTable(spark, f"{folder}/order_events", ["orderId", "event"], T.StructType(fields))
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.agg(F.max("ms").alias("ms")), f"{folder}/horizon", batch_id)
 
-    run_to_end(newest.writeStream.foreachBatch(each).option("checkpointLocation", f"{folder}/horizon_checkpoint"))
+def order_timeout_stream(changes: DataFrame, folder: str) -> None:
+    """Take in a stream of change rows until it has caught up."""
+    table = event_table(changes.sparkSession, folder, deciding_events(changes).schema)
 
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        write_batch(batch.agg(F.max("executeTime").alias("newest")), f"{folder}/horizon", batch_id)
+        table.merge(deciding_events(batch), batch_id)
+        batch.unpersist()
 
-def status_table(spark: SparkSession, folder: str) -> KeyedTable:
-    schema = spark.createDataFrame([], STATUS_DDL).schema
-    return KeyedTable(spark, f"{folder}/statuses", "orderId", schema)
+    run_to_end(changes.writeStream.foreachBatch(each).option("checkpointLocation", f"{folder}/checkpoint"))
 
 
-def flagged_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Flagged orders whose deadline is not after the newest change seen."""
-    horizon = spark.read.parquet(f"{folder}/horizon").select(F.max("ms")).scalar()
-    statuses = status_table(spark, folder).read()
-    return statuses.where(F.col("flagged") & (F.col("deadline_ms") <= horizon)).select(
-        "orderId", "userId",
-        epoch_ms_to_utc(F.col("insert_ms")).alias("insert_time"),
-        epoch_ms_to_utc(F.col("deadline_ms")).alias("deadline"))
+def flagged_orders(changes: DataFrame, folder: str, timeout_minutes: int) -> DataFrame:
+    """Unpaid orders whose deadline is not after the newest change taken in; ``changes`` gives the schema."""
+    spark = changes.sparkSession
+    horizon = spark.read.parquet(f"{folder}/horizon").select(F.max("newest")).scalar()
+    events = event_table(spark, folder, deciding_events(changes).schema).read()
+    inserts, settling = events.where(F.col("event") == FIRST_INSERT), events.where(F.col("event") != FIRST_INSERT)
+    return orders.unpaid_orders(inserts, settling, horizon, timeout_minutes)

@@ -1,5 +1,6 @@
 """Streaming jobs equal their batch counterparts for any batch split, across restarts."""
 
+import datetime
 import os
 import shutil
 import tempfile
@@ -7,10 +8,13 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from emporia import jobs
-from emporia.schemas import DIMENSIONS
+from emporia.schemas import DIMENSIONS, ORDER_FIELDS, TABLE_SCHEMAS
 from emporia.streaming import feeds
+from emporia.streaming.keyed_table import KeyedTable
 from tests.compare import spark_rows
 
 STATIC = ("db_goods", "db_shops", "db_goods_cats", "db_org", "db_shop_cats", "ip_ranges")
@@ -104,3 +108,68 @@ def test_order_timeout_stream_equals_batch_for_any_split(spark, odd_dir, landing
     work = tempfile.mkdtemp(prefix="timeouts-")
     streamed = jobs.order_timeout_stream(spark, landing, folder=work, files_per_batch=1)
     assert _rows(streamed) == _rows(jobs.order_timeout_detection(spark, odd_dir))
+
+
+def test_start_that_stopped_after_one_snapshot_loads_the_others(spark, odd_dir, landing):
+    work = tempfile.mkdtemp(prefix="halfway-")
+    shutil.copy(os.path.join(odd_dir, "row_changes.parquet"), landing)
+    store = feeds.DimensionStore(spark, f"{work}/tables")
+    store.table(DIMENSIONS[2]).load_snapshot(jobs.bootstrap_dim_goods_cats(spark, odd_dir))
+    assert DIMENSIONS[2].name == "dim_goods_cats"
+    jobs.dimension_sync_stream(spark, landing, folder=work)
+    for spec in DIMENSIONS:
+        assert _rows(store.table(spec).read()) == _rows(getattr(jobs, f"sync_{spec.name}")(spark, odd_dir))
+
+
+def test_sync_again_follows_the_grown_log_and_writes_rejects(spark, odd_dir, landing):
+    work = tempfile.mkdtemp(prefix="sync-")
+    _split(odd_dir, landing, "row_changes", 3, 0, 2)
+    jobs.sync_dimensions(spark, landing, folder=work)
+    _split(odd_dir, landing, "row_changes", 3, 2, None)
+    jobs.sync_dimensions(spark, landing, folder=work)
+    store = feeds.DimensionStore(spark, work)
+    for spec in DIMENSIONS:
+        assert _rows(store.table(spec).read()) == _rows(getattr(jobs, f"sync_{spec.name}")(spark, odd_dir))
+    rejected = spark.read.parquet(f"{work}/rejects")
+    used = [spec.source_table for spec in DIMENSIONS]
+    wanted = jobs.change_rejects(spark, odd_dir).where(F.col("tableName").isin(used))
+    assert rejected.count() > 0 and {r.seq for r in rejected.collect()} <= {r.seq for r in wanted.collect()}
+
+
+def test_dimension_change_shows_in_the_next_message_batch(spark, odd_dir, landing):
+    work = tempfile.mkdtemp(prefix="fresh-")
+    _split(odd_dir, landing, "row_changes", 4, 0, 1)
+    _split(odd_dir, landing, "review_msgs", 2, 0, 1)
+    jobs.review_incremental_load(spark, landing, folder=work)
+    _split(odd_dir, landing, "row_changes", 4, 1, None)
+    _split(odd_dir, landing, "review_msgs", 2, 1, None)
+    out = jobs.review_incremental_load(spark, landing, folder=work)
+    fresh = spark.read.parquet(f"{work}/comments").where("batch > 0").drop("batch")
+    wanted = jobs.comments_wide(spark, odd_dir).join(fresh.select("msg_id"), "msg_id", "left_semi")
+    assert fresh.count() > 0 and _rows(fresh.select(*out.columns)) == _rows(wanted.select(*out.columns))
+
+
+def test_missing_committed_data_fails_the_read(spark):
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="lost-"), "k", spark.createDataFrame([], "k INT, v STRING").schema, buckets=2)
+    table.load_snapshot(spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k INT, v STRING"))
+    os.rename(f"{table.path}/data/commit=0", f"{table.path}/data/moved")
+    with pytest.raises(AnalysisException):
+        table.read().count()
+
+
+def test_late_first_insert_decides_the_timeout(spark):
+    # Made-up changes of one order: inserted at 10:00 and paid at 10:05; its first insert, from 08:00, comes last.
+    def change(seq, event, at, paid):
+        columns = {f.name: "1" for f in ORDER_FIELDS} | {"orderId": "7", "isPay": paid}
+        return (seq, "orders", event, datetime.datetime(2026, 9, 1, *at), columns)
+
+    log = [change(5, "insert", (10, 0), "0"), change(6, "update", (10, 5), "1"), change(2, "insert", (8, 0), "0"), change(9, "update", (12, 0), "1")]
+    folder, source = tempfile.mkdtemp(prefix="late-"), tempfile.mkdtemp(prefix="late-log-")
+    schema = TABLE_SCHEMAS["row_changes"]
+    for k, row in enumerate(log):
+        spark.createDataFrame([row], schema).coalesce(1).write.parquet(f"{source}/part{k}")
+        part = next(f for f in os.listdir(f"{source}/part{k}") if f.startswith("part-") and f.endswith(".parquet"))
+        shutil.copy(f"{source}/part{k}/{part}", f"{source}/row_changes-{k}.parquet")
+        streamed = jobs.order_timeout_stream(spark, source, folder=folder)
+    assert [r.insert_time.hour for r in streamed.collect()] == [8]
+    assert _rows(streamed) == _rows(jobs.order_timeout_detection(spark, source))
