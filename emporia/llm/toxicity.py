@@ -29,7 +29,7 @@ MOST_TERMS = 4096
 NEIGHBOURS = 15
 BLOCK = 64
 #: A term must point to label 1 in at least this share of its documents.
-LEAST_SHARE = 0.8
+LEAST_SHARE = 0.6
 MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "«»“”„’‘…¿¡"
 
 
