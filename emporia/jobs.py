@@ -15,7 +15,7 @@ from emporia.operators import geo
 from emporia.operators import messages as message_parsing
 from emporia.operators import trees
 from emporia.plans import (
-    changelog, clicks, goods, history, messages, order_lines, orders, point_in_time, reports,
+    change_feed, changelog, clicks, goods, history, messages, order_lines, orders, point_in_time, reports,
 )
 from emporia.plans.dimensions import Dimensions
 from emporia.schemas import DIM_GOODS, DIM_GOODS_CATS, DIM_ORG, DIM_SHOP_CATS, DIM_SHOPS, DIMENSIONS
@@ -498,6 +498,20 @@ def dimension_sync_stream(spark: SparkSession, source_dir: str, folder: str | No
     return store.live_counts()
 
 
+def changelog_json_source(spark: SparkSession, source_dir: str, folder: str | None = None,
+                          files_per_batch: int | None = None) -> DataFrame:
+    """Database changes received as JSON messages, routed by source table or to rejects with a reason.
+
+    Reads the messages as a stream; calling it again with the same ``folder``
+    takes in only new ones.  Returns all messages taken in so far.
+    """
+    folder = folder or new_job_folder(spark, "changelog_json_source")
+    messages = stream_table(spark, source_dir, "change_msgs", files_per_batch)
+    feeds.change_feed(messages, folder)
+    schema = change_feed.changes_from_messages(Tables(spark, source_dir)("change_msgs")).select(*change_feed.FEED_COLUMNS).schema
+    return read_batches(spark, f"{folder}/changes", schema).unionByName(read_batches(spark, f"{folder}/rejects", schema))
+
+
 def order_lines_stream(spark: SparkSession, source_dir: str, folder: str | None = None,
                        files_per_batch: int | None = None, hold_dimensions: bool = False) -> DataFrame:
     """Order-line changes streamed into the wide feed and the keyed state; returns the feed."""

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporia.functions.numbers import parse_typed
 from emporia.functions.times import truncate
 from emporia.operators.changes import (
-    CHANGE_COLUMNS, REASON, inserts_only, map_text, route_by_table, type_changes,
+    CHANGE_COLUMNS, REASON, evaluated_once, field_problem, inserts_only, map_text, route_by_table, select_map_texts,
+    type_changes,
 )
 from emporia.schemas import (
     DELETE_EVENT, DIM_GOODS, DIM_ORG, DIM_SHOPS, DIMENSIONS, ORDER_FIELDS, ORDER_LINE_FIELDS,
-    UPSERT_EVENTS,
+    UPSERT_EVENTS, Field,
 )
 
 DIMENSION_SOURCE_TABLES = tuple(d.source_table for d in DIMENSIONS)
@@ -46,30 +48,39 @@ def typed_order_line_changes(changes: DataFrame) -> DataFrame:
         "seq", "eventType", *[f.name for f in ORDER_LINE_FIELDS])
 
 
+#: Source tables that jobs use: key and fields.  Category tables carry text only, so just their key can be missing.
+USED_TABLES = {
+    **{spec.source_table: (spec.key, spec.fields) for spec in (DIM_GOODS, DIM_SHOPS, DIM_ORG)},
+    "orders": ("orderId", ORDER_FIELDS),
+    "order_goods": ("ogId", ORDER_LINE_FIELDS),
+    "goods_cats": ("catId", (Field("catId", "string"),)),
+    "shop_cats": ("catId", (Field("catId", "string"),)),
+}
+
+
+def with_typing_problem(changes: DataFrame) -> DataFrame:
+    """``changes`` plus ``reason``: why a change of a used table cannot be typed, else null.
+
+    All tables are judged in one pass over the rows.
+    """
+    needed = {table: [f for f in fields if f.numeric or f.name == key] for table, (key, fields) in USED_TABLES.items()}
+    names = sorted({f.name for fields in needed.values() for f in fields})
+    raw = select_map_texts(changes, changes.columns, names, prefix="_raw_")
+    reason = None
+    for table, fields in needed.items():
+        key = USED_TABLES[table][0]
+        problem = {f.name: field_problem(F.col(f"_raw_{f.name}"), parse_typed(F.col(f"_raw_{f.name}"), f.type), f) for f in fields}
+        others = [p for name, p in problem.items() if name != key]
+        found = F.when(F.col("eventType") == DELETE_EVENT, problem[key]).otherwise(F.coalesce(problem[key], *others))
+        reason = (F if reason is None else reason).when(F.col("tableName") == table, found)
+    applied = F.col("eventType").isin(*UPSERT_EVENTS, DELETE_EVENT)
+    return evaluated_once(raw, changes.columns, F.when(applied, reason), "reason")
+
+
 def change_rejects(changes: DataFrame) -> DataFrame:
     """Changes of used source tables that cannot be typed, one row per distinct seq."""
-    applied = F.col("eventType").isin(*UPSERT_EVENTS, DELETE_EVENT)
-    typed_sets = [
-        (DIM_GOODS.source_table, DIM_GOODS.fields, DIM_GOODS.key),
-        (DIM_SHOPS.source_table, DIM_SHOPS.fields, DIM_SHOPS.key),
-        (DIM_ORG.source_table, DIM_ORG.fields, DIM_ORG.key),
-        ("orders", ORDER_FIELDS, "orderId"),
-        ("order_goods", ORDER_LINE_FIELDS, "ogId"),
-    ]
-    parts = []
-    for table, fields, key in typed_sets:
-        typed = type_changes(route_by_table(changes, table).where(applied), fields, key)
-        parts.append(typed.select("seq", "tableName", "eventType", F.col(REASON).alias("reason")))
-    # Category tables carry text only; a change is unusable only without its key.
-    for table in ("goods_cats", "shop_cats"):
-        cats = route_by_table(changes, table).where(applied)
-        parts.append(cats.select(
-            "seq", "tableName", "eventType",
-            F.when(map_text("catId").isNull(), F.lit("missing catId")).alias("reason")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("reason").isNotNull()).dropDuplicates(["seq"])
+    judged = with_typing_problem(route_by_table(changes, USED_TABLES))
+    return judged.where(F.col("reason").isNotNull()).select("seq", "tableName", "eventType", "reason").dropDuplicates(["seq"])
 
 
 def duplicate_changes(changes: DataFrame) -> DataFrame:

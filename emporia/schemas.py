@@ -74,6 +74,7 @@ TABLE_SCHEMAS: dict[str, T.StructType | str] = {
     "row_changes": ROW_CHANGES,
     "cart_msgs": MESSAGES,
     "review_msgs": MESSAGES,
+    "change_msgs": MESSAGES,
     "access_lines": ACCESS_LINES,
     "ip_ranges": IP_RANGES,
     "db_goods": DB_GOODS,

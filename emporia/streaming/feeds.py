@@ -22,6 +22,7 @@ from emporia.operators import messages as message_parsing
 from emporia.operators.changes import REASON, inserts_only
 from emporia.operators.replay import DELETED
 from emporia.plans import clicks, goods, messages, orders
+from emporia.plans.change_feed import REJECTS, changes_from_messages
 from emporia.plans.changelog import typed_order_lines
 from emporia.plans.dimensions import applied_rows, dimension_rejects, typed_dimension_changes
 from emporia.plans.order_lines import STATE_COLUMNS, WIDE_LINE_COLUMNS, goods_context, widen_lines
@@ -115,6 +116,18 @@ def dimension_sync(changes: DataFrame, store: DimensionStore, folder: str) -> No
     run_to_end(changes.writeStream.foreachBatch(each).option("checkpointLocation", f"{folder}/checkpoint"))
 
 
+def change_feed(messages: DataFrame, folder: str) -> None:
+    """Take in change messages once per batch: usable changes by route, rejects with the raw message."""
+    def each(batch: DataFrame, batch_id: int) -> None:
+        read = changes_from_messages(batch).persist()
+        usable = read.where(F.col("route") != REJECTS).drop("value")
+        write_batch(usable, f"{folder}/changes", batch_id)
+        write_batch(read.where(F.col("route") == REJECTS), f"{folder}/rejects", batch_id)
+        read.unpersist()
+
+    run_to_end(messages.writeStream.foreachBatch(each).option("checkpointLocation", f"{folder}/checkpoint"))
+
+
 # ---- order lines ---------------------------------------------------------------
 
 STATE_SCHEMA_DDL = (
