@@ -254,7 +254,7 @@ def comments_json_feed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _ip_blocks(spark: SparkSession, source_dir: str) -> DataFrame:
-    return geo.checked_blocks(Tables(spark, source_dir)("ip_ranges"))
+    return geo.range_blocks(Tables(spark, source_dir)("ip_ranges"))
 
 
 def cart_wide(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 ROOT, BROKEN, CYCLE = "root", "broken", "cycle"
 
 
-def walk_to_root(nodes: DataFrame, node: str = "id", parent: str = "parentId", max_rounds: int = 64) -> DataFrame:
+def walk_to_root(nodes: DataFrame, node: str = "id", parent: str = "parentId") -> DataFrame:
     """``(id, walk ARRAY, status)``: walk lists the node, then its ancestors upward."""
     base = nodes.select(F.col(node).alias("id"), F.col(parent).alias("parent"))
     ids = base.select(F.col("id").alias("_pid"))
@@ -29,9 +29,8 @@ def walk_to_root(nodes: DataFrame, node: str = "id", parent: str = "parentId", m
         F.when((F.col("parent") != 0) & F.col("_pid").isNotNull(), F.col("parent")).alias("next"),
     )
     state = state.checkpoint()
-    for _ in range(max_rounds):
-        if state.where(F.col("status").isNull()).limit(1).count() == 0:
-            break
+    # Walks double each round and end at the latest when they meet themselves.
+    while state.where(F.col("status").isNull()).take(1):
         ahead = state.select(
             F.col("id").alias("_y"), F.col("walk").alias("_y_walk"),
             F.col("status").alias("_y_status"), F.col("next").alias("_y_next"))

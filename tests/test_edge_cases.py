@@ -128,13 +128,13 @@ def test_one_scan_replay_equals_separate_replays(spark, odd_dir):
 def test_output_zone_and_swapped_shop_categories(spark, odd_dir):
     from emporia import jobs
     from emporia.plans import clicks, goods
-    from emporia.operators.geo import checked_blocks
+    from emporia.operators.geo import range_blocks
     from emporia.sources.tables import Tables
     from emporia.schemas import DIM_GOODS_CATS, DIM_ORG, DIM_SHOP_CATS, DIM_SHOPS
     from emporia.plans.dimensions import Dimensions
     t = Tables(spark, odd_dir)
-    utc = clicks.click_log_wide(t("access_lines"), checked_blocks(t("ip_ranges")))
-    sh = clicks.click_log_wide(t("access_lines"), checked_blocks(t("ip_ranges")), zone="Asia/Shanghai")
+    utc = clicks.click_log_wide(t("access_lines"), range_blocks(t("ip_ranges")))
+    sh = clicks.click_log_wide(t("access_lines"), range_blocks(t("ip_ranges")), zone="Asia/Shanghai")
     pairs = utc.select("requestTime", F.col("requestDateTime").alias("u")).distinct().join(
         sh.select("requestTime", F.col("requestDateTime").alias("s")).distinct(), "requestTime").limit(50).collect()
     for r in pairs:
