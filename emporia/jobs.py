@@ -649,3 +649,30 @@ def order_timeout_stream(spark: SparkSession, source_dir: str, folder: str | Non
     folder = folder or new_job_folder(spark, "order_timeout_stream")
     timeouts.order_timeout_stream(stream_table(spark, source_dir, "row_changes", files_per_batch), folder)
     return timeouts.flagged_orders(Tables(spark, source_dir).row_changes, folder, timeout_minutes)
+
+
+def feeds_json_stream(spark: SparkSession, source_dir: str, folder: str | None = None,
+                      files_per_batch: int | None = None) -> DataFrame:
+    """All six output feeds published as JSON messages, each on its own topic; returns ``topic, json``.
+
+    The dimensions are first brought up to date and then held.  Calling it
+    again with the same ``folder`` publishes only what arrived since.
+    """
+    folder = folder or new_job_folder(spark, "feeds_json_stream")
+    store = _synced_store(spark, source_dir, folder)
+    streams = (stream_table(spark, source_dir, name, files_per_batch)
+               for name in ("row_changes", "cart_msgs", "review_msgs", "access_lines"))
+    feeds.json_feeds(*streams, store.current, _ip_blocks(spark, source_dir), folder)
+    return feeds.published(spark, folder)
+
+
+# ---- customers and goods ----------------------------------------------------------------------
+
+def customer_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, number and value of orders and favourite category of every buyer."""
+    return reports.customer_profiles(current_orders(spark, source_dir), order_lines_wide(spark, source_dir))
+
+
+def goods_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of goods in the same orders, and how much more often than by chance."""
+    return reports.goods_bought_together(typed_order_line_changes(spark, source_dir))

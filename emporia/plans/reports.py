@@ -247,3 +247,47 @@ def goods_conversion_funnel(clicks: DataFrame, cart_events: DataFrame, lines_wit
         F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
     )
     return out.where((F.col("views") > 0) | (F.col("carts") > 0) | (F.col("units") > 0))
+
+
+def customer_profiles(current: DataFrame, wide_lines: DataFrame) -> DataFrame:
+    """One row per buyer of the current orders: their orders, spending, units and favourite category.
+
+    The favourite is the first-level category with the most units, ties going
+    to the least id.
+    """
+    paid = F.col("isPay") == 1
+    buyers = current.groupBy("userId").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count(F.when(paid, True)).alias("paid_orders"),
+        F.coalesce(F.sum(F.when(paid, F.col("realTotalMoney"))), F.lit(0.0)).alias("spent"),
+        F.min("createTime").alias("first_order"),
+        F.max("createTime").alias("last_order"),
+    )
+    lines = wide_lines.dropDuplicates(["seq"]).select("orderId", "goodsNum", "goodsFirstCatId")
+    by_category = (
+        lines.join(current.select("orderId", "userId"), "orderId")
+        .groupBy("userId", "goodsFirstCatId").agg(F.sum("goodsNum").alias("units"))
+    )
+    favourite = F.max_by("goodsFirstCatId", F.struct("units", -F.col("goodsFirstCatId")))
+    bought = by_category.groupBy("userId").agg(F.sum("units").alias("units"), favourite.alias("top_category"))
+    joined = buyers.alias("b").join(bought.alias("l"), F.col("b.userId").eqNullSafe(F.col("l.userId")), "left")
+    return joined.select("b.*", F.coalesce("units", F.lit(0)).alias("units"), "top_category")
+
+
+def goods_bought_together(typed_lines: DataFrame) -> DataFrame:
+    """Every pair of different goods that one order holds, with counts and lift.
+
+    Pairs are made within an order only, whose number of goods is small.
+    """
+    baskets = typed_lines.where(F.col("eventType") == "insert").select("orderId", "goodsId").distinct()
+    total = baskets.select(F.count_distinct("orderId")).scalar()
+    each = baskets.groupBy("goodsId").agg(F.count(F.lit(1)).alias("orders"))
+    a = baskets.select("orderId", F.col("goodsId").alias("goods_a"))
+    b = baskets.select("orderId", F.col("goodsId").alias("goods_b"))
+    pairs = a.join(b, "orderId").where("goods_a < goods_b").groupBy("goods_a", "goods_b").agg(F.count(F.lit(1)).alias("orders"))
+    counted = (
+        pairs.join(each.toDF("goods_a", "orders_a"), "goods_a")
+        .join(each.toDF("goods_b", "orders_b"), "goods_b")
+    )
+    lift = F.col("orders") * total / (F.col("orders_a") * F.col("orders_b"))
+    return counted.select("goods_a", "goods_b", "orders", "orders_a", "orders_b", lift.alias("lift"))

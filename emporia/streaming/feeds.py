@@ -30,7 +30,7 @@ from emporia.functions.times import truncate
 from emporia.schemas import DELETE_EVENT, DIMENSIONS, DimensionSpec
 from emporia.sources.folders import entries
 from emporia.streaming.keyed_table import KeyedTable
-from emporia.streaming.sinks import read_batches, write_batch
+from emporia.streaming.sinks import json_messages, read_batches, write_batch
 
 Dims = dict[str, DataFrame]
 DimsProvider = Callable[[], Dims]
@@ -309,3 +309,70 @@ def changelog_to_warehouse(changes: DataFrame, store: DimensionStore, folder: st
         batch.unpersist()
 
     run_to_end(changes.writeStream.foreachBatch(each).option("checkpointLocation", f"{folder}/checkpoint"))
+
+
+# ---- all feeds as JSON messages ----------------------------------------------------------
+
+TOPICS = {
+    "orders": "dwd_order", "order_lines": "dwd_order_detail", "goods": "dwd_goods", "carts": "dwd_cart",
+    "reviews": "dwd_comments", "clicks": "dwd_click_log",
+}
+#: Bookkeeping columns that messages leave out.
+UNPUBLISHED = ("seq", "msg_id", "eventType")
+
+
+def publish(feed: DataFrame, rejects: DataFrame, topic: str, folder: str, batch_id: int) -> None:
+    """One batch of a feed as JSON messages of its topic, and its rejects with their reason."""
+    messages = json_messages(feed, [c for c in feed.columns if c not in UNPUBLISHED]).withColumnRenamed("value", "json")
+    write_batch(messages, f"{folder}/topics/{topic}", batch_id)
+    write_batch(rejects, f"{folder}/rejects/{topic}", batch_id)
+
+
+def json_feeds(changes: DataFrame, carts: DataFrame, reviews: DataFrame, lines: DataFrame, dimensions: DimsProvider,
+               blocks: DataFrame, folder: str) -> None:
+    """Publish the six output feeds from four streams until all sources are drained.
+
+    Each source has its own query and checkpoint; a batch's messages lie in a
+    folder of that batch, so a retried batch replaces what it wrote.
+    """
+    def each_change(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        dims = dimensions()
+        publish(orders.orders_feed(batch), orders.orders_feed_rejects(batch), TOPICS["orders"], folder, batch_id)
+        wide = widen_lines(inserts_only(typed_order_lines(batch)), context_of(dims)).persist()
+        publish(wide.where(F.col(REASON).isNull()).select(*WIDE_LINE_COLUMNS),
+                wide.where(F.col(REASON).isNotNull()).select("seq", "ogId", F.col(REASON).alias("reason")),
+                TOPICS["order_lines"], folder, batch_id)
+        widened = goods.widen_goods_changes(
+            batch, dims["dim_goods_cats"], dims["dim_shops"], dims["dim_org"], dims["dim_shop_cats"]).persist()
+        publish(goods.goods_wide(widened), goods.goods_wide_rejects(widened), TOPICS["goods"], folder, batch_id)
+        for df in (widened, wide, batch):
+            df.unpersist()
+
+    def each_cart(batch: DataFrame, batch_id: int) -> None:
+        events = message_parsing.cart_events(batch)
+        kept = message_parsing.kept(events, message_parsing.CART_EVENT_COLUMNS)
+        publish(messages.cart_wide(kept, context_of(dimensions()), blocks), message_parsing.rejects(events, "cart"),
+                TOPICS["carts"], folder, batch_id)
+
+    def each_review(batch: DataFrame, batch_id: int) -> None:
+        events = message_parsing.review_events(batch)
+        kept = message_parsing.kept(events, message_parsing.REVIEW_EVENT_COLUMNS)
+        publish(messages.comments_wide(kept, dimensions()["dim_goods"]), message_parsing.rejects(events, "review"),
+                TOPICS["reviews"], folder, batch_id)
+
+    def each_line(batch: DataFrame, batch_id: int) -> None:
+        publish(clicks.click_log_wide(batch, blocks), clicks.access_log_rejects(batch), TOPICS["clicks"], folder, batch_id)
+
+    for name, source, each in (("changes", changes, each_change), ("carts", carts, each_cart),
+                               ("reviews", reviews, each_review), ("clicks", lines, each_line)):
+        run_to_end(source.writeStream.foreachBatch(each).option("checkpointLocation", f"{folder}/checkpoints/{name}"))
+
+
+def published(spark: SparkSession, folder: str) -> DataFrame:
+    """All messages published so far: ``topic, json``."""
+    schema = T.StructType([T.StructField("json", T.StringType())])
+    out = spark.createDataFrame([], "topic STRING, json STRING")
+    for topic in TOPICS.values():
+        out = out.unionByName(read_batches(spark, f"{folder}/topics/{topic}", schema).select(F.lit(topic).alias("topic"), "json"))
+    return out
