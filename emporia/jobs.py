@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from emporia.operators import geo
 from emporia.operators import messages as message_parsing
 from emporia.operators import trees
+from emporia.operators.changes import REASON
 from emporia.plans import (
     change_feed, changelog, clicks, goods, history, messages, order_lines, orders, point_in_time, reports,
 )
@@ -676,3 +677,24 @@ def customer_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def goods_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of goods in the same orders, and how much more often than by chance."""
     return reports.goods_bought_together(typed_order_line_changes(spark, source_dir))
+
+
+def order_attribution(spark: SparkSession, source_dir: str, own_domain: str = "shopdemo.test",
+                      window_days: int = 7) -> DataFrame:
+    """Every order credited to the outside site that last referred its buyer within the window."""
+    typed = changelog.typed_orders(Tables(spark, source_dir).row_changes)
+    placed = typed.where((F.col("eventType") == "insert") & F.col(REASON).isNull()).dropDuplicates(["seq"])
+    placed = placed.select("seq", "orderId", "userId", F.col("executeTime").alias("order_time"), F.col("realTotalMoney").alias("amount"))
+    return reports.order_attribution(placed, access_log_table(spark, source_dir), own_domain, window_days)
+
+
+def order_lines_backfill(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Order lines that could not be widened when written but can be now, with today's dimensions.
+
+    Those not yet published from ``folder`` are published there as JSON messages.
+    """
+    folder = folder or new_job_folder(spark, "order_lines_backfill")
+    known = order_lines_point_in_time(spark, source_dir).select("seq")
+    late = order_lines_wide(spark, source_dir).dropDuplicates(["seq"]).join(known, "seq", "left_anti")
+    feeds.publish_once(_messages_with_key(late, "seq", [c for c in late.columns if c != "seq"]), folder)
+    return late

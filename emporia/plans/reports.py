@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from emporia.functions.numbers import integer_text_of
 from emporia.functions.text import query_params, url_path, url_query
-from emporia.functions.times import day_of, epoch_ms_to_utc, truncate, utc_to_epoch_ms
+from emporia.functions.times import day_of, epoch_ms_to_utc, parse_log_time, truncate, utc_to_epoch_ms
 from emporia.operators.ranking import top_k_per_group
-from emporia.operators.sequence import scan_within_key
+from emporia.operators.sequence import bounds, range_bucket, scan_within_key
 
 HOUR_MS = 3_600_000
 
@@ -291,3 +291,27 @@ def goods_bought_together(typed_lines: DataFrame) -> DataFrame:
     )
     lift = F.col("orders") * total / (F.col("orders_a") * F.col("orders_b"))
     return counted.select("goods_a", "goods_b", "orders", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def order_attribution(feed_times: DataFrame, log: DataFrame, own_domain: str, window_days: int) -> DataFrame:
+    """Each order with the latest outside referral of its buyer in the days before it.
+
+    ``feed_times`` has ``seq, orderId, userId, order_time, amount``; ``log`` is the
+    parsed access log.  Visits and orders of a buyer form one ordered sequence in
+    which the last visit is carried forward, so no order meets all visits.
+    """
+    host = F.lower("referDomain")
+    outside = host.isNotNull() & (host != own_domain) & ~host.endswith(f".{own_domain}")
+    user = integer_text_of(F.when(F.col("uid").startswith("u"), F.substring("uid", 2, 1000)))
+    visits = log.where(outside).select(user.alias("userId"), parse_log_time(F.col("requestTime")).alias("visit_time"), host.alias("referDomain"))
+    visits = visits.where("userId is not null").groupBy("userId", "visit_time").agg(F.min("referDomain").alias("referDomain"))
+    events = feed_times.select("userId", F.col("order_time").alias("_time"), F.lit(1).alias("_kind"), F.struct("seq", "orderId", "order_time", "amount").alias("_order"))
+    events = events.unionByName(visits.select(
+        "userId", F.col("visit_time").alias("_time"), F.lit(0).alias("_kind"), F.struct("visit_time", "referDomain").alias("_visit")), allowMissingColumns=True)
+    events = events.withColumn("_ms", utc_to_epoch_ms(F.col("_time")))
+    bucket = range_bucket(F.col("_ms"), *bounds(events, "_ms"))
+    carried = scan_within_key(events, ["userId"], ["_ms", "_kind"], bucket, "_visit", "_last", "last_non_null")
+    recent = F.col("_last.visit_time") >= F.timestamp_add("DAY", F.lit(-window_days), F.col("_order.order_time"))
+    return carried.where("_kind = 1").select(
+        "_order.seq", "_order.orderId", "userId", "_order.order_time", "_order.amount",
+        F.when(recent, F.col("_last.referDomain")).alias("referDomain"), F.when(recent, F.col("_last.visit_time")).alias("visit_time"))

@@ -376,3 +376,11 @@ def published(spark: SparkSession, folder: str) -> DataFrame:
     for topic in TOPICS.values():
         out = out.unionByName(read_batches(spark, f"{folder}/topics/{topic}", schema).select(F.lit(topic).alias("topic"), "json"))
     return out
+
+
+def publish_once(rows: DataFrame, folder: str) -> None:
+    """Publish the messages ``(seq, json)`` whose ``seq`` no earlier call has published."""
+    spark, topic = rows.sparkSession, f"{folder}/topics/{TOPICS['order_lines']}"
+    before = read_batches(spark, topic, rows.schema).select("seq")
+    batches = [int(name.removeprefix("batch=")) for name in entries(spark, topic) if name.startswith("batch=")]
+    write_batch(rows.join(before, "seq", "left_anti"), topic, max(batches, default=-1) + 1)

@@ -1,6 +1,8 @@
 """Customer profiles, goods pairs and published messages against plain-Python versions."""
 
+import datetime
 import json
+import re
 import tempfile
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -51,3 +53,29 @@ def test_published_messages_equal_the_feeds(spark, odd_dir):
         assert got[topic] == Counter(r.json for r in feed(spark, odd_dir).collect()), topic
     sample = json.loads(next(iter(got["dwd_order"])))
     assert list(sample) == sorted(sample) and "seq" not in sample
+
+
+def test_order_attribution(spark, odd_dir):
+    visits = defaultdict(set)
+    for r in jobs.access_log_table(spark, odd_dir).where("uid is not null and referDomain is not null").collect():
+        host = r.referDomain.lower()
+        if re.fullmatch("u[0-9]+", r.uid, re.A) and host != "shopdemo.test" and not host.endswith(".shopdemo.test"):
+            at = datetime.datetime.strptime(r.requestTime, "%d/%b/%Y:%H:%M:%S %z").astimezone(datetime.timezone.utc).replace(tzinfo=None)
+            visits[int(r.uid[1:])].add((at, host))
+    got = jobs.order_attribution(spark, odd_dir).collect()
+    assert len(got) == jobs.orders_feed(spark, odd_dir).select("seq").distinct().count()
+    for r in got:
+        able = [v for v in visits[r.userId] if r.order_time - datetime.timedelta(days=7) <= v[0] <= r.order_time]
+        latest = max((v[0] for v in able), default=None)
+        assert (r.visit_time, r.referDomain) == (latest, min((v[1] for v in able if v[0] == latest), default=None))
+    assert any(r.referDomain for r in got)
+
+
+def test_order_lines_backfill_publishes_once(spark, odd_dir):
+    folder = tempfile.mkdtemp(prefix="backfill-")
+    late = {r.seq for r in jobs.order_lines_backfill(spark, odd_dir, folder=folder).collect()}
+    known = {r.seq for r in jobs.order_lines_point_in_time(spark, odd_dir).select("seq").collect()}
+    assert late == {r.seq for r in jobs.order_lines_wide(spark, odd_dir).select("seq").collect()} - known
+    jobs.order_lines_backfill(spark, odd_dir, folder=folder)
+    messages = spark.read.parquet(f"{folder}/topics/dwd_order_detail")
+    assert messages.count() == len(late)
