@@ -8,9 +8,10 @@ group; the suffixes of one anchor travel as a single stretch of words.
 
 Groups are sorted into suffix arrays of bounded size with the lengths of common
 prefixes, which are suffix trees in array form: neighbours that share a whole
-window lie under an internal node deep enough to be a repeat.  Where an anchor
-is so frequent that its group would not fit, the prefix is lengthened to the
-whole window, whose occurrences are then only counted.
+window lie under an internal node deep enough to be a repeat.  The group of a
+very frequent anchor is split into parts with a tree each.  The parts' distinct
+windows then meet by a longer prefix, the whole window, so that one that is
+alone in its part is still found to be repeated.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 from emporia.llm.texts import coded, slices, stored, strings, words
 
 SEED = 12
-#: An anchor with more occurrences than this has its prefix lengthened.
-MOST_SUFFIXES = 4000
+#: The group of an anchor with more occurrences than this is split.
+MOST_ANCHORS = 4000
 #: Suffixes that are sorted at once.
 TREE_SUFFIXES = 200_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -76,7 +77,7 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def repeated_anchors(docs: DataFrame, window: int) -> DataFrame:
-    """Anchors that occur more than once, by document: places, and how often each occurs."""
+    """Anchors that occur more than once, by document: places, and how many parts their groups have."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -88,20 +89,21 @@ def repeated_anchors(docs: DataFrame, window: int) -> DataFrame:
 
     found = keyed(docs.select("doc_id", "text")).select(*KEY, "text").mapInArrow(run, "row_key long, text_key long, place int, seed long")
     found = stored(found, "anchors")
-    counts = found.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1")
-    often = found.join(counts, "seed").select(*KEY, F.struct("place", (F.col("n") > MOST_SUFFIXES).alias("long")).alias("anchor"))
+    # Written first, so that the join has nothing but shuffles below it and Spark can split a frequent anchor.
+    counts = stored(found.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1"), "anchor-counts")
+    often = found.join(counts, "seed").select(*KEY, F.struct("place", F.ceil(F.col("n") / MOST_ANCHORS).cast("int").alias("parts")).alias("anchor"))
     return stored(often.groupBy(*KEY).agg(F.sort_array(F.collect_set("anchor")).alias("anchors")), "repeated-anchors")
 
 
 def equal_suffixes(flat: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
-    """Which of the suffixes at ``starts`` share a whole window with another one."""
+    """For each suffix at ``starts``, the first of those that share a whole window with it."""
     rows = flat[starts[:, None] + np.arange(window)]
     order = np.argsort(rows.astype(">u4").view(f"S{4 * window}").ravel(), kind="stable")
     common = (rows[order[1:]] == rows[order[:-1]]).cumprod(axis=1, dtype=np.uint8).sum(axis=1)  # common prefixes of neighbours
-    deep = common >= window
-    repeated = np.zeros(len(starts), bool)
-    repeated[order[1:][deep]] = repeated[order[:-1][deep]] = True
-    return repeated
+    node = np.cumsum(np.concatenate(([True], common < window))) - 1  # suffixes under one deep node follow each other
+    alike = np.empty(len(starts), np.int64)
+    alike[order] = order[np.searchsorted(node, node)]
+    return alike
 
 
 def repeated_windows(suffixes: DataFrame, window: int) -> DataFrame:
@@ -111,43 +113,58 @@ def repeated_windows(suffixes: DataFrame, window: int) -> DataFrame:
         kept: pa.Table | None = None
         for batch in batches:
             kept = pa.concat_tables([kept, pa.Table.from_batches([batch])]) if kept else pa.Table.from_batches([batch])
-            groups = kept["prefix"].to_numpy()
-            ends = np.flatnonzero(groups[1:] != groups[:-1]) + 1
+            ends = edges(kept)
             if len(ends) and kept["count"].to_numpy().sum() > TREE_SUFFIXES:
                 yield from grown(kept.slice(0, ends[-1]))  # the last group may go on in the next batch
                 kept = kept.slice(ends[-1])
         if kept:
             yield from grown(kept)
 
+    def edges(table: pa.Table) -> np.ndarray:
+        prefix, part = table["prefix"].to_numpy(), table["part"].to_numpy()
+        return np.flatnonzero((prefix[1:] != prefix[:-1]) | (part[1:] != part[:-1])) + 1
+
     def grown(table: pa.Table) -> Iterator[pa.RecordBatch]:
         table = table.combine_chunks()
-        groups, count = table["prefix"].to_numpy(), table["count"].to_numpy().astype(np.int64)
-        texts = table["words"].combine_chunks()
-        flat = np.frombuffer(b"".join(texts.to_pylist()), "<u4")
+        count = table["count"].to_numpy().astype(np.int64)
+        flat = np.frombuffer(b"".join(table["words"].to_pylist()), "<u4")
         begins = np.concatenate(([0], np.cumsum(count + window - 1)))
-        cuts = [0, *(np.flatnonzero(groups[1:] != groups[:-1]) + 1), len(groups)]
+        split = table["part"].to_numpy() >= 0
         a = 0
-        for k, b in enumerate(cuts[1:], 1):
-            if count[a:b].sum() < TREE_SUFFIXES and b < len(groups):
+        for b in [*edges(table), len(count)]:
+            if count[a:b].sum() < TREE_SUFFIXES and b < len(count):
                 continue
             row = np.repeat(np.arange(a, b), count[a:b])
             step = np.arange(len(row)) - np.repeat(np.cumsum(count[a:b]) - count[a:b], count[a:b])
-            repeated = np.flatnonzero(equal_suffixes(flat, begins[row] + step, window))
-            if len(repeated):
-                r, s = row[repeated], step[repeated]
+            starts = begins[row] + step
+            alike = equal_suffixes(flat, starts, window)
+            copies = np.bincount(alike, minlength=len(row))
+            found = np.flatnonzero(copies[alike] > 1)
+            if len(found):
+                r, s = row[found], step[found]
                 new = np.concatenate(([True], (r[1:] != r[:-1]) | (s[1:] != s[:-1] + 1)))
                 last = np.append(np.flatnonzero(new)[1:], len(r)) - 1
-                r, first, end = r[new], s[new], s[last] + window
-                at = table["first"].to_numpy()[r]
-                own = [table[c].combine_chunks().take(pa.array(r)) for c in KEY]
-                yield pa.record_batch([*own, pa.array((at + first).astype(np.int32)), pa.array((at + end).astype(np.int32))], [*KEY, "first", "end"])
+                yield stretches(table, r[new], s[new], s[last] + window)
+            apart = np.flatnonzero(split[row] & (copies > 0))  # each distinct window of a split group, once
+            if len(apart):
+                whole = hashes(flat[starts[apart][:, None] + np.arange(window)].astype(np.uint64).T, window)[0]
+                yield stretches(table, row[apart], step[apart], step[apart] + window, whole.view(np.int64), copies[apart] == 1)
             a = b
 
-    short = suffixes.where("count > 0").repartition("prefix").sortWithinPartitions("prefix")
-    found = short.mapInArrow(trees, "row_key long, text_key long, first int, end int")
-    whole = suffixes.where("count = 0").select("prefix", *KEY, "first")
-    often = whole.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1").select("prefix")
-    return found.unionByName(whole.join(often, "prefix").select(*KEY, "first", (F.col("first") + window).alias("end")))
+    def stretches(table: pa.Table, row: np.ndarray, first: np.ndarray, end: np.ndarray, whole: np.ndarray | None = None,
+                  alone: np.ndarray | None = None) -> pa.RecordBatch:
+        at = table["first"].to_numpy()[row]
+        own = [table[c].combine_chunks().take(pa.array(row)) for c in KEY]
+        rest = [pa.nulls(len(row), pa.int64()), pa.nulls(len(row), pa.bool_())] if whole is None else [pa.array(whole), pa.array(alone)]
+        return pa.record_batch([*own, pa.array((at + first).astype(np.int32)), pa.array((at + end).astype(np.int32)), *rest], [*KEY, "first", "end", "whole", "alone"])
+
+    group = ["prefix", "part"]
+    schema = "row_key long, text_key long, first int, end int, whole long, alone boolean"
+    found = stored(suffixes.repartition(*group).sortWithinPartitions(*group).mapInArrow(trees, schema), "windows")
+    apart = found.where("whole is not null")
+    often = apart.groupBy("whole").agg(F.count("*").alias("n")).where("n > 1").select("whole")
+    columns = [*KEY, "first", "end"]
+    return found.where("whole is null").select(columns).unionByName(apart.where("alone").join(often, "whole").select(columns))
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = 35, respace: bool = False) -> DataFrame:
@@ -173,29 +190,21 @@ def drop_repeated_passages(docs: DataFrame, window: int = 35, respace: bool = Fa
             inner = listed.flatten()
             counts = np.diff(listed.offsets.to_numpy()[: len(listed) + 1])
             asked = np.repeat(firsts[:-1], counts) + inner.field("place").to_numpy(zero_copy_only=False)
-            is_long = inner.field("long").to_numpy(zero_copy_only=False).astype(bool)
+            parts = inner.field("parts").to_numpy(zero_copy_only=False)
             at = np.searchsorted(place, asked)
-            text, starts, ends = text[at], starts[at], ends[at]
+            text, place, starts, ends = text[at], place[at], starts[at], ends[at]
             small = codes.astype("<u4")
-            one = np.flatnonzero(~is_long)
-            packed = [small[a : b + window - 1].tobytes() for a, b in zip(starts[one], ends[one])]
-            seeds = hashes(codes, SEED)[place[at[one]]].view(np.int64)
-            yield made(batch, text[one], seeds, starts[one] - firsts[text[one]], ends[one] - starts[one], packed)
-            many = np.flatnonzero(is_long)
-            if len(many):
-                width = ends[many] - starts[many]
-                every = np.arange(width.sum()) + np.repeat(starts[many] - np.cumsum(width) + width, width)
-                owner = np.repeat(text[many], width)
-                whole = hashes(codes, window)[every].view(np.int64)
-                yield made(batch, owner, whole, every - firsts[owner], np.zeros(len(every)), [b""] * len(every))
-
-    def made(batch: pa.RecordBatch, text: np.ndarray, prefix: np.ndarray, first: np.ndarray, count: np.ndarray, packed: list[bytes]) -> pa.RecordBatch:
-        own = [batch.column(k).take(pa.array(text)) for k in KEY]
-        columns = [pa.array(prefix), *own, pa.array(first.astype(np.int32)), pa.array(count.astype(np.int32)), pa.array(packed, pa.binary())]
-        return pa.record_batch(columns, ["prefix", *KEY, "first", "count", "words"])
-
-    dealt = rows.join(listed, KEY).mapInArrow(suffixes, "prefix long, row_key long, text_key long, first int, count int, words binary")
-    spans = repeated_windows(stored(dealt, "suffixes"), window)
+            packed = [small[a : b + window - 1].tobytes() for a, b in zip(starts, ends)]
+            first = starts - firsts[text]
+            row_key = batch.column("row_key").to_numpy()[text]
+            part = np.where(parts > 1, ((row_key ^ first) & 0x7FFFFFFF) % np.maximum(parts, 1), -1)
+            own = [batch.column(k).take(pa.array(text)) for k in KEY]
+            rest = [first.astype(np.int32), (ends - starts).astype(np.int32)]
+            columns = [pa.array(hashes(codes, SEED)[place].view(np.int64)), pa.array(part.astype(np.int32)), *own, *map(pa.array, rest), pa.array(packed, pa.binary())]
+            yield pa.record_batch(columns, ["prefix", "part", *KEY, "first", "count", "words"])
+
+    dealt = rows.join(listed, KEY).mapInArrow(suffixes, "prefix long, part int, row_key long, text_key long, first int, count int, words binary")
+    spans = repeated_windows(dealt, window)
     spans = stored(spans.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("first", "end"))).alias("spans")), "spans")
     names = docs.columns
 

@@ -32,7 +32,7 @@ def made_up_texts():
 
 @pytest.mark.parametrize("most", [4000, 3])
 def test_matches_brute_force(spark, monkeypatch, most):
-    monkeypatch.setattr(substrings, "MOST_SUFFIXES", most)  # 3: frequent anchors take the longer prefix
+    monkeypatch.setattr(substrings, "MOST_ANCHORS", most)  # 3: the groups of frequent anchors are split
     monkeypatch.setattr(substrings, "TREE_SUFFIXES", 300)
     texts = made_up_texts()
     docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, spans string").drop("spans")
