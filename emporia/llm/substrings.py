@@ -23,6 +23,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from emporia.llm.texts import coded, slices, stored, strings, words
 
@@ -72,8 +73,9 @@ def anchors(firsts: np.ndarray, codes: np.ndarray, window: int) -> tuple[np.ndar
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key for each document: equal only for rows of equal id and text."""
-    return docs.withColumns({"row_key": F.xxhash64("doc_id", "text"), "text_key": F.xxhash64("text")})
+    """Each text with a key, equal only for rows of equal id and text, and the other columns in ``rest``."""
+    rest = F.struct(*(c for c in docs.columns if c != "text")).alias("rest")
+    return docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.xxhash64("text").alias("text_key"), "text", rest)
 
 
 def repeated_anchors(docs: DataFrame, window: int) -> DataFrame:
@@ -178,7 +180,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 35, respace: bool = Fa
     stays null (empty if ``respace``).  Rows that are repeated count as
     occurrences of their own.
     """
-    docs = docs.drop("n_words", "n_removed", "anchors", "spans", *KEY)
+    docs = docs.drop("n_words", "n_removed")
     listed = repeated_anchors(docs, window)
     rows = keyed(docs)
 
@@ -206,7 +208,6 @@ def drop_repeated_passages(docs: DataFrame, window: int = 35, respace: bool = Fa
     dealt = rows.join(listed, KEY).mapInArrow(suffixes, "prefix long, part int, row_key long, text_key long, first int, count int, words binary")
     spans = repeated_windows(dealt, window)
     spans = stored(spans.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("first", "end"))).alias("spans")), "spans")
-    names = docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -223,8 +224,9 @@ def drop_repeated_passages(docs: DataFrame, window: int = 35, respace: bool = Fa
                     texts.append(" ".join(strings(flat.slice(a, b - a))[stays]))
                 else:
                     texts.append(batch.column("text")[k].as_py())
-            columns = [pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in names]
-            yield pa.record_batch([*columns, pa.array(np.diff(firsts)), pa.array(n_removed, pa.int64())], [*names, "n_words", "n_removed"])
+            columns = [pa.array(texts, pa.string()), batch.column("rest"), pa.array(np.diff(firsts)), pa.array(n_removed, pa.int64())]
+            yield pa.record_batch(columns, ["text", "rest", "n_words", "n_removed"])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return rows.join(spans, KEY, "left").mapInArrow(cut, f"{schema}, n_words long, n_removed long")
+    kept = T.StructType([T.StructField("text", T.StringType()), rows.schema["rest"]]).add("n_words", "long").add("n_removed", "long")
+    left = rows.join(spans, KEY, "left").mapInArrow(cut, kept)
+    return left.select(*("text" if c == "text" else F.col("rest")[c].alias(c) for c in docs.columns), "n_words", "n_removed")

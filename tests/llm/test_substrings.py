@@ -35,7 +35,8 @@ def test_matches_brute_force(spark, monkeypatch, most):
     monkeypatch.setattr(substrings, "MOST_ANCHORS", most)  # 3: the groups of frequent anchors are split
     monkeypatch.setattr(substrings, "TREE_SUFFIXES", 300)
     texts = made_up_texts()
-    docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, spans string").drop("spans")
+    docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, spans string")
+    assert drop_repeated_passages(docs).where("spans = 'x'").count() == len(texts)
     got = {r.doc_id: (r.n_words, r.n_removed, r.text) for r in drop_repeated_passages(docs, respace=True).collect()}
     wanted = dict(enumerate(brute(texts, 35)))
     assert any(n for _, n, _ in wanted.values())
