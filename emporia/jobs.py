@@ -21,7 +21,7 @@ from emporia.plans import (
 from emporia.plans.dimensions import Dimensions
 from emporia.schemas import DIM_GOODS, DIM_GOODS_CATS, DIM_ORG, DIM_SHOP_CATS, DIM_SHOPS, DIMENSIONS
 from emporia.sources.folders import entries
-from emporia.sources.streams import stream_table
+from emporia.sources.streams import log_file_stream, stream_table
 from emporia.sources.tables import Tables
 from emporia.streaming import feeds, timeouts
 from emporia.streaming.locations import new_job_folder
@@ -698,3 +698,14 @@ def order_lines_backfill(spark: SparkSession, source_dir: str, folder: str | Non
     late = order_lines_wide(spark, source_dir).dropDuplicates(["seq"]).join(known, "seq", "left_anti")
     feeds.publish_once(_messages_with_key(late, "seq", [c for c in late.columns if c != "seq"]), folder)
     return late
+
+
+def access_log_file_ingest(spark: SparkSession, log_dir: str, source_dir: str, folder: str | None = None,
+                           files_per_batch: int | None = None) -> DataFrame:
+    """Raw log text files taken in as they land in ``log_dir``; one row per log file with its account.
+
+    Kept lines are written widened as in the click log, rejected lines with
+    their file.  Calling it again with the same ``folder`` reads only new files.
+    """
+    folder = folder or new_job_folder(spark, "access_log_file_ingest")
+    return feeds.log_file_ingest(log_file_stream(spark, log_dir, files_per_batch), _ip_blocks(spark, source_dir), folder)

@@ -97,3 +97,15 @@ def ip_geolocation(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     ips = access_log_table(lines).select("ip").distinct()
     return locate(ips, F.col("ip"), blocks, out="location", number="ip_number").select(
         "ip", "ip_number", "location")
+
+
+def file_accounts(lines: DataFrame) -> DataFrame:
+    """Lines read, kept and rejected of each log file, with its first and last request."""
+    request = F.when(F.col("kept"), render(F.col("_utc")))
+    return parse_lines(lines).groupBy("log_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("kept"), True)).alias("kept"),
+        F.count(F.when(~F.col("kept"), True)).alias("rejected"),
+        F.min(request).alias("first_request"),
+        F.max(request).alias("last_request"),
+    )

@@ -384,3 +384,25 @@ def publish_once(rows: DataFrame, folder: str) -> None:
     before = read_batches(spark, topic, rows.schema).select("seq")
     batches = [int(name.removeprefix("batch=")) for name in entries(spark, topic) if name.startswith("batch=")]
     write_batch(rows.join(before, "seq", "left_anti"), topic, max(batches, default=-1) + 1)
+
+
+# ---- raw log files -------------------------------------------------------------------------
+
+ACCOUNT_SCHEMA = "log_file STRING, lines BIGINT, kept BIGINT, rejected BIGINT, first_request STRING, last_request STRING"
+
+
+def log_file_ingest(lines: DataFrame, blocks: DataFrame, folder: str) -> DataFrame:
+    """Take in log files until all that landed are read; returns the account of every file so far."""
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        write_batch(clicks.click_log_wide(batch, blocks), f"{folder}/clicks", batch_id)
+        write_batch(clicks.access_log_rejects(batch), f"{folder}/rejects", batch_id)
+        write_batch(clicks.file_accounts(batch), f"{folder}/accounts", batch_id)
+        batch.unpersist()
+
+    run_to_end(lines.writeStream.foreachBatch(each).option("checkpointLocation", f"{folder}/checkpoint"))
+    spark = lines.sparkSession
+    parts = read_batches(spark, f"{folder}/accounts", spark.createDataFrame([], ACCOUNT_SCHEMA).schema)
+    return parts.groupBy("log_file").agg(
+        *(F.sum(c).alias(c) for c in ("lines", "kept", "rejected")),
+        F.min("first_request").alias("first_request"), F.max("last_request").alias("last_request"))
