@@ -205,7 +205,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = 35, respace: bool = Fa
             columns = [pa.array(hashes(codes, SEED)[place].view(np.int64)), pa.array(part.astype(np.int32)), *own, *map(pa.array, rest), pa.array(packed, pa.binary())]
             yield pa.record_batch(columns, ["prefix", "part", *KEY, "first", "count", "words"])
 
-    dealt = rows.join(listed, KEY).mapInArrow(suffixes, "prefix long, part int, row_key long, text_key long, first int, count int, words binary")
+    # Both joins merge, whatever the size of the right side, so that the job's needs grow evenly with the texts.
+    dealt = rows.join(listed.hint("merge"), KEY).mapInArrow(suffixes, "prefix long, part int, row_key long, text_key long, first int, count int, words binary")
     spans = repeated_windows(dealt, window)
     spans = stored(spans.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("first", "end"))).alias("spans")), "spans")
 
@@ -228,5 +229,5 @@ def drop_repeated_passages(docs: DataFrame, window: int = 35, respace: bool = Fa
             yield pa.record_batch(columns, ["text", "rest", "n_words", "n_removed"])
 
     kept = T.StructType([T.StructField("text", T.StringType()), rows.schema["rest"]]).add("n_words", "long").add("n_removed", "long")
-    left = rows.join(spans, KEY, "left").mapInArrow(cut, kept)
+    left = rows.join(spans.hint("merge"), KEY, "left").mapInArrow(cut, kept)
     return left.select(*("text" if c == "text" else F.col("rest")[c].alias(c) for c in docs.columns), "n_words", "n_removed")
