@@ -56,6 +56,8 @@ def hashes(codes: np.ndarray, length: int) -> np.ndarray:
 
 def anchors(firsts: np.ndarray, codes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The anchors of all windows: text, place of the anchor, first window and end of the windows that have it."""
+    if len(codes) < window:
+        return tuple(np.zeros((4, 0), np.int64))
     seeds = hashes(codes, SEED)
     least = (seeds & ~PLACE) | np.arange(len(seeds), dtype=np.uint64)  # ties go to the first
     span, reach = window - SEED + 1, 1

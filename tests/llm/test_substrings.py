@@ -50,3 +50,10 @@ def test_repeated_rows_and_an_empty_table(spark):
     twice = spark.createDataFrame([(1, text), (1, text), (None, "a b")], "doc_id long, text string")
     assert sorted(r.n_removed for r in drop_repeated_passages(twice).collect()) == [0, 40, 40]
     assert drop_repeated_passages(twice.limit(0)).count() == 0
+
+
+def test_single_short_documents(spark):
+    texts = [" ".join(f"w{n}-{k}" for k in range(n)) for n in range(41)]
+    rows = spark.sparkContext.parallelize(list(enumerate(texts)), len(texts))  # each document is a batch of its own
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    assert {r.doc_id: (r.text, r.n_words, r.n_removed) for r in drop_repeated_passages(docs).collect()} == {n: (t, n, 0) for n, t in enumerate(texts)}
