@@ -11,16 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm import approximate_search, bpe, exact_search, lines, packing, quality, simhash, substrings, token_files, toxicity
+from emporia.llm import (
+    alignment, approximate_search, bpe, exact_search, filter_audit, lines, packing, quality, secret_scan, simhash, substrings, token_files,
+    toxicity,
+)
 from emporia.llm.texts import work_folder
 from emporia.llm.vocabulary import read_vocabulary
 
 #: Vocabulary file in the folder that TOKENIZER_DIR names.
 VOCABULARY_FILE = "byte_bpe_50k.json"
+#: Model file of the second tokenizer, in the same folder.
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 
-def _vocabulary() -> bytes:
-    return read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+def _vocabulary(name: str = VOCABULARY_FILE) -> bytes:
+    return read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -101,3 +106,25 @@ def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the windows of 35 words that occur elsewhere: counts, and what stays."""
     kept = substrings.drop_repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"), window=35, respace=True)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def filter_interaction_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes, by language, in every order in which they can be applied."""
+    return filter_audit.filter_interactions(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual their links are."""
+    aligned = alignment.align_tokens(_table(spark, folder, "documents"), _vocabulary(), _vocabulary(PIECE_MODEL_FILE))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return alignment.with_link_counts(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "pairs", "times"))
+
+
+def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: how many of the common kinds, a digest of their places, and all places."""
+    common = ("assign", "access", "hex")
+    of_kinds = lambda *kinds: F.filter("spans", lambda x: x.kind.isin(*kinds))
+    found = secret_scan.find_secrets(_table(spark, folder, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
+    counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in common]
+    return found.select("doc_id", *counts, F.sha2(listed(of_kinds(*common)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

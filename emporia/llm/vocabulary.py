@@ -69,13 +69,17 @@ def byte_letters() -> dict[int, str]:
 MOST_KNOWN = 300_000
 
 
-def library_encoder(vocabulary: bytes) -> Encoder:
-    """Encode pieces with the tokenizers library and the vocabulary file's content."""
+def library_encoder(vocabulary: bytes, special: bool = True) -> Encoder:
+    """Encode pieces with the tokenizers library and the vocabulary file's content.
+
+    Strings of special tokens get those tokens' ids, or are plain text if not ``special``.
+    """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_buffer(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenizer.encode_special_tokens = not special
     merge, letters = tokenizer.model.tokenize, byte_letters()
     # A word with marks behind it is two words to the library's pre-tokenizer.
     marked = re.compile(r"( ?[^\W\d_]+)([.,;:!?]+)").fullmatch
