@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import json
 import re
-from array import array
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,51 +24,77 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporia.llm.texts import coded, map_texts, spread, stored, strings
-from emporia.llm.vocabulary import MOST_KNOWN, byte_letters, library_encoder, pieces
+from emporia.llm.vocabulary import byte_letters, library_encoder, pieces
 
 #: How B writes a space.
 BLANK = "▁"
 #: A pair of linked ids is one number: the A id times this, plus the B id.
 PAIR = 1 << 32
+#: Tokens take many times the memory of their text, so texts are handled in smaller slices.
+SLICE_BYTES = 2 << 20
+#: Pieces that are encoded at once.
+STEP = 10_000
 #: Documents whose links are looked up together.
 SHARE_ROWS = 2048
 
 
+class Tokens(NamedTuple):
+    """Tokens of many pieces end to end: their ids and byte lengths, and each piece's first token (and the end)."""
+
+    ids: np.ndarray
+    lengths: np.ndarray
+    starts: np.ndarray
+
+    def only(self, pieces: np.ndarray) -> Tokens:
+        """The same pieces, with tokens for the marked ones only."""
+        count = np.diff(self.starts)
+        kept = np.repeat(pieces, count)
+        return Tokens(self.ids[kept], self.lengths[kept], np.concatenate(([0], np.cumsum(count * pieces))))
+
+
 class Aligner:
-    """Aligns pieces of text, from the two vocabulary files' content."""
+    """Encodes pieces of text with both vocabularies, given their files' content."""
 
     def __init__(self, byte_vocabulary: bytes, piece_model: bytes):
         from sentencepiece import SentencePieceProcessor
 
         self.encode_a = library_encoder(byte_vocabulary, special=False)
-        spec = json.loads(byte_vocabulary)
         values = {letter: b for b, letter in byte_letters().items()}
-        self.a = {i: bytes(values[c] for c in token) for token, i in spec["model"]["vocab"].items() if all(c in values for c in token)}
+        names = {i: token for token, i in json.loads(byte_vocabulary)["model"]["vocab"].items()}
+        bytes_a = [bytes(values.get(c, 0) for c in names.get(i, "")) for i in range(max(names) + 1)]
         self.model = SentencePieceProcessor(model_proto=piece_model)
         names = [self.model.id_to_piece(k) for k in range(self.model.get_piece_size())]
         if any(re.search(f"[^{BLANK}]{BLANK}", name) for name in names):
             raise ValueError("a piece of the sentencepiece model spans two words")
-        self.b = [bytes([int(name[3:5], 16)]) if self.model.is_byte(k) else name.replace(BLANK, " ").encode() for k, name in enumerate(names)]
-        self.known: dict[str, tuple] = {}
-
-    def ids(self, parts: list[str]) -> list[tuple]:
-        """For each piece the ids and the byte lengths of its A and B tokens; none where their bytes are not the piece's."""
-        if len(self.known) > MOST_KNOWN:
-            self.known.clear()
-        new = [part for part in parts if part not in self.known]
-        # B puts a space before whatever it encodes, except nothing; every piece begins with one.
-        rests = iter(self.model.encode([part[1:] for part in new if len(part) > 1], num_threads=1))
-        for part, packed in zip(new, self.encode_a(new)):
-            a, b = array("I", packed), next(rests) if len(part) > 1 else [self.model.piece_to_id(BLANK)]
-            data, texts_a, texts_b = part.encode(), [self.a.get(i, b"") for i in a], [self.b[i] for i in b]
-            same = b"".join(texts_a) == data == b"".join(texts_b)
-            self.known[part] = (a, array("I", map(len, texts_a)), array("I", b), array("I", map(len, texts_b))) if same else ()
-        return [self.known[part] for part in parts]
-
-
-def _flat(parts: list[array]) -> tuple[np.ndarray, np.ndarray]:
-    """All values end to end, and where each part begins (and the end)."""
-    return np.frombuffer(b"".join(parts), np.uint32).astype(np.int64), np.concatenate(([0], np.cumsum([len(p) for p in parts], dtype=np.int64)))
+        bytes_b = [bytes([int(name[3:5], 16)]) if self.model.is_byte(k) else name.replace(BLANK, " ").encode() for k, name in enumerate(names)]
+        self.numbers = [np.array(list(map(str, range(len(x)))), object) for x in (bytes_a, bytes_b)]
+        self.flat = [(np.frombuffer(b"".join(x), np.uint8), np.cumsum([0, *map(len, x)])) for x in (bytes_a, bytes_b)]
+
+    def encode_b(self, parts: list[str]) -> list[list[int]]:
+        """Ids of each piece; B puts a space before whatever it encodes, and every piece begins with one."""
+        alone = [self.model.piece_to_id(BLANK)]  # before nothing it puts none
+        return [ids or alone for ids in self.model.encode([part[1:] for part in parts], num_threads=1)]
+
+    def tokens(self, parts: pa.Array) -> tuple[Tokens, Tokens, np.ndarray]:
+        """A and B tokens of the pieces, and which pieces have tokens: those that both sides give back byte by byte."""
+        lengths = pc.binary_length(parts).to_numpy(zero_copy_only=False).astype(np.int64)
+        data = np.frombuffer(b"".join(parts.cast(pa.large_binary()).to_pylist()), np.uint8)
+        good, both = np.ones(len(parts), bool), []
+        some = [strings(parts[k : k + STEP]).tolist() for k in range(0, len(parts), STEP)]
+        packed = [ids for part in some for ids in self.encode_a(part)]
+        encoded = [(np.frombuffer(b"".join(packed), np.uint32), [len(ids) // 4 for ids in packed])]
+        lists = [[np.fromiter(chain.from_iterable(found := self.encode_b(part)), np.uint32), list(map(len, found))] for part in some]
+        encoded.append((np.concatenate([ids for ids, _ in lists] or [np.zeros(0, np.uint32)]), [n for _, count in lists for n in count]))
+        for (ids, count), (flat, begins) in zip(encoded, self.flat):
+            starts = np.concatenate(([0], np.cumsum(count, dtype=np.int64)))
+            given, places = spread(flat, begins, ids)
+            own = np.diff(places[starts])
+            like = own == lengths
+            differs = np.flatnonzero(given[np.repeat(like, own)] != data[np.repeat(like, lengths)])
+            like[np.repeat(np.arange(len(parts)), lengths * like)[differs]] = False
+            good &= like
+            both.append(Tokens(ids.astype(np.int64), np.diff(places), starts))
+        return both[0].only(good), both[1].only(good), good
 
 
 def coalesced(lengths_a: np.ndarray, lengths_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -90,13 +117,15 @@ def coalesced(lengths_a: np.ndarray, lengths_b: np.ndarray) -> tuple[np.ndarray,
     return group[: len(lengths_a)], group[len(lengths_a) :], left, right
 
 
-def group_texts(ids_a: np.ndarray, group_a: np.ndarray, ids_b: np.ndarray, group_b: np.ndarray) -> list[str]:
-    """Each group as ``a1,a2|b1``."""
-    sides = []
-    for ids, group in ((ids_a, group_a), (ids_b, group_b)):
-        names, edges = list(map(str, ids.tolist())), np.flatnonzero(np.diff(group, prepend=-1, append=-1)).tolist()
-        sides.append([names[a] if b == a + 1 else ",".join(names[a:b]) for a, b in zip(edges, edges[1:])])
-    return list(map("|".join, zip(*sides)))
+def joined(names: np.ndarray, edges: np.ndarray, mark: str) -> np.ndarray:
+    """The names from each edge to the next as one string."""
+    out = np.full(len(edges) - 1, "", object)
+    count = np.diff(edges)
+    out[count == 1] = names[edges[:-1][count == 1]]
+    more = np.flatnonzero(count > 1)
+    listed = names.tolist()
+    out[more] = [mark.join(listed[a:b]) for a, b in zip(edges[more].tolist(), edges[more + 1].tolist())]
+    return out
 
 
 def align_tokens(docs: DataFrame, byte_vocabulary: bytes, piece_model: bytes) -> DataFrame:
@@ -116,23 +145,25 @@ def align_tokens(docs: DataFrame, byte_vocabulary: bytes, piece_model: bytes) ->
         spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
         firsts, parts = pieces(spaced)
         codes, distinct = coded(parts)
-        found = aligner.ids(strings(distinct).tolist())
-        ids_a, starts_a = _flat([x[0] if x else array("I") for x in found])
-        ids_b, starts_b = _flat([x[2] if x else array("I") for x in found])
-        group_a, group_b, left, right = coalesced(_flat([x[1] for x in found if x])[0], _flat([x[3] for x in found if x])[0])
-        # What each distinct piece adds to a document's counts.
-        names = group_texts(ids_a, group_a, ids_b, group_b)
-        group_starts = np.append(group_a, len(names))[starts_a]
-        link_starts = np.searchsorted(left, starts_a)
-        piece_text = np.array([";".join(names[a:b]) for a, b in zip(group_starts, group_starts[1:])], object)
-        good = np.concatenate(([0], np.cumsum(np.array([not x for x in found], bool)[codes])))
+        a, b, whole = aligner.tokens(distinct)
+        group_a, group_b, left, right = coalesced(a.lengths, b.lengths)
+        # What each distinct piece adds to a document.
+        sides = [
+            joined(numbers[x.ids], np.flatnonzero(np.diff(group, prepend=-1, append=-1)), ",")
+            for numbers, x, group in zip(aligner.numbers, (a, b), (group_a, group_b))
+        ]
+        names = sides[0] + "|" + sides[1]
+        group_starts = np.append(group_a, len(names))[a.starts]
+        link_starts = np.searchsorted(left, a.starts)
+        piece_text = joined(names, group_starts, ";")
+        good = np.concatenate(([0], np.cumsum(~whole[codes])))
         good = good[firsts[1:]] == good[firsts[:-1]]
         totals = []
-        for edges in (starts_a, starts_b, group_starts, link_starts):
+        for edges in (a.starts, b.starts, group_starts, link_starts):
             before = np.concatenate(([0], np.cumsum(np.diff(edges)[codes])))
             totals.append(pa.array(np.where(good, before[firsts[1:]] - before[firsts[:-1]], 0)))
-        groups = [";".join(piece_text[codes[a:b]]) if ok else "" for a, b, ok in zip(firsts, firsts[1:], good)]
-        linked, own = np.unique(ids_a[left] * PAIR + ids_b[right], return_inverse=True)
+        groups = [";".join(piece_text[codes[k:m]]) if ok else "" for k, m, ok in zip(firsts, firsts[1:], good)]
+        linked, own = np.unique(a.ids[left] * PAIR + b.ids[right], return_inverse=True)
         every, begins = spread(own, link_starts, codes)
         document = np.repeat(np.arange(len(texts)), np.diff(begins[firsts]))
         kept = good[document]
@@ -144,7 +175,7 @@ def align_tokens(docs: DataFrame, byte_vocabulary: bytes, piece_model: bytes) ->
 
     counted = ["n_a", "n_b", "n_groups", "n_links"]
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {', '.join(f'{c} long' for c in counted)}, groups string, pairs array<long>, times array<int>"
-    return map_texts(docs.select("doc_id", "text"), work, schema, lambda: Aligner(byte_vocabulary, piece_model))
+    return map_texts(docs.select("doc_id", "text"), work, schema, lambda: Aligner(byte_vocabulary, piece_model), SLICE_BYTES)
 
 
 def with_link_counts(aligned: DataFrame) -> DataFrame:

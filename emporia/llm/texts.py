@@ -30,20 +30,20 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of bounded text size."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text."""
     for batch in batches:
         if not batch.num_rows:
             continue
         sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
-        group = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+        group = np.cumsum(sizes, dtype=np.int64) // size
         edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         for a, b in zip(edges, edges[1:]):
             yield batch.slice(a, b - a)
 
 
-def map_texts(df: DataFrame, work: Callable[..., pa.RecordBatch], schema: str, tools: Callable[[], object] | None = None) -> DataFrame:
-    """Apply ``work`` to the rows of ``df`` (which has a ``text`` column) in bounded batches.
+def map_texts(df: DataFrame, work: Callable[..., pa.RecordBatch], schema: str, tools: Callable[[], object] | None = None, size: int = SLICE_BYTES) -> DataFrame:
+    """Apply ``work`` to the rows of ``df`` (which has a ``text`` column) in batches of about ``size`` bytes of text.
 
     What ``tools`` makes is made once per task, given to ``work`` after the
     batch, and let go when the task ends.
@@ -52,7 +52,7 @@ def map_texts(df: DataFrame, work: Callable[..., pa.RecordBatch], schema: str, t
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pa.set_cpu_count(1)
         made = [tools()] if tools else []
-        for batch in slices(batches):
+        for batch in slices(batches, size=size):
             yield work(batch, *made)
 
     return df.mapInArrow(run, schema)
