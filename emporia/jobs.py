@@ -21,9 +21,10 @@ from emporia.plans import (
 from emporia.plans.dimensions import Dimensions
 from emporia.schemas import DIM_GOODS, DIM_GOODS_CATS, DIM_ORG, DIM_SHOP_CATS, DIM_SHOPS, DIMENSIONS
 from emporia.sources.folders import entries
-from emporia.sources.streams import log_file_stream, stream_table
+from emporia.sources.streams import arrivals, log_file_stream, stream_table
 from emporia.sources.tables import Tables
 from emporia.streaming import feeds, timeouts
+from emporia.streaming.live import LiveStreams
 from emporia.streaming.locations import new_job_folder
 from emporia.streaming.sinks import json_messages, read_batches
 
@@ -667,6 +668,22 @@ def feeds_json_stream(spark: SparkSession, source_dir: str, folder: str | None =
     return feeds.published(spark, folder)
 
 
+def live_warehouse(spark: SparkSession, arrivals_dir: str, source_dir: str, folder: str | None = None,
+                   every: str = "5 seconds") -> LiveStreams:
+    """The dimension sync and all six JSON feeds as one application that waits for more input.
+
+    Changes, messages and log lines are taken in as they land under
+    ``arrivals_dir/<table>/``; the dimensions start from the snapshots in
+    ``source_dir``.  ``start()`` the result and let it ``run()``.  Starting
+    again with the same ``folder`` carries on where the last run stopped.
+    """
+    folder = folder or new_job_folder(spark, "live_warehouse")
+    store = feeds.DimensionStore(spark, f"{folder}/tables")
+    store.bootstrap_once(lambda: _snapshots(spark, source_dir))
+    streams = (arrivals(spark, arrivals_dir, name) for name in ("row_changes", "cart_msgs", "review_msgs", "access_lines"))
+    return feeds.live_warehouse(*streams, store, _ip_blocks(spark, source_dir), folder, every)
+
+
 # ---- customers and goods ----------------------------------------------------------------------
 
 def customer_profiles(spark: SparkSession, source_dir: str) -> DataFrame:

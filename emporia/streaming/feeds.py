@@ -30,6 +30,7 @@ from emporia.functions.times import truncate
 from emporia.schemas import DELETE_EVENT, DIMENSIONS, DimensionSpec
 from emporia.sources.folders import entries
 from emporia.streaming.keyed_table import KeyedTable
+from emporia.streaming.live import LiveStreams, Progress
 from emporia.streaming.sinks import json_messages, read_batches, write_batch
 
 Dims = dict[str, DataFrame]
@@ -328,12 +329,11 @@ def publish(feed: DataFrame, rejects: DataFrame, topic: str, folder: str, batch_
     write_batch(rejects, f"{folder}/rejects/{topic}", batch_id)
 
 
-def json_feeds(changes: DataFrame, carts: DataFrame, reviews: DataFrame, lines: DataFrame, dimensions: DimsProvider,
-               blocks: DataFrame, folder: str) -> None:
-    """Publish the six output feeds from four streams until all sources are drained.
+def feed_writers(dimensions: DimsProvider, blocks: DataFrame, folder: str) -> dict[str, Callable[[DataFrame, int], None]]:
+    """For each source the function that publishes one batch of it to its topics.
 
-    Each source has its own query and checkpoint; a batch's messages lie in a
-    folder of that batch, so a retried batch replaces what it wrote.
+    A batch's messages lie in a folder of that batch, so a retried batch
+    replaces what it wrote.
     """
     def each_change(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -364,9 +364,52 @@ def json_feeds(changes: DataFrame, carts: DataFrame, reviews: DataFrame, lines:
     def each_line(batch: DataFrame, batch_id: int) -> None:
         publish(clicks.click_log_wide(batch, blocks), clicks.access_log_rejects(batch), TOPICS["clicks"], folder, batch_id)
 
-    for name, source, each in (("changes", changes, each_change), ("carts", carts, each_cart),
-                               ("reviews", reviews, each_review), ("clicks", lines, each_line)):
-        run_to_end(source.writeStream.foreachBatch(each).option("checkpointLocation", f"{folder}/checkpoints/{name}"))
+    return {"changes": each_change, "carts": each_cart, "reviews": each_review, "clicks": each_line}
+
+
+def json_feeds(changes: DataFrame, carts: DataFrame, reviews: DataFrame, lines: DataFrame, dimensions: DimsProvider,
+               blocks: DataFrame, folder: str) -> None:
+    """Publish the six output feeds from four streams until all sources are drained."""
+    sources = {"changes": changes, "carts": carts, "reviews": reviews, "clicks": lines}
+    for name, each in feed_writers(dimensions, blocks, folder).items():
+        run_to_end(sources[name].writeStream.foreachBatch(each).option("checkpointLocation", f"{folder}/checkpoints/{name}"))
+
+
+def live_warehouse(changes: DataFrame, carts: DataFrame, reviews: DataFrame, lines: DataFrame, store: DimensionStore,
+                   blocks: DataFrame, folder: str, every: str = "5 seconds") -> LiveStreams:
+    """The dimension sync and all six feeds as streams that run together until they are stopped.
+
+    A batch of changes first updates the dimensions, then feeds orders, order
+    lines and goods and updates the current order lines.  Cart and review
+    batches wait until the changes that arrived before them are applied, so a
+    change reaches all messages that follow it.  Rows already published are
+    never revised.
+    """
+    spark = changes.sparkSession
+    state = order_line_state_table(spark, folder)
+    progress = Progress("changes")
+    writers = feed_writers(store.current, blocks, folder)
+
+    def each_change(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        write_batch(store.apply(batch, batch_id), f"{folder}/rejects/dimensions", batch_id)
+        writers["changes"](batch, batch_id)
+        state.merge(state_changes(typed_order_lines(batch), context_of(store.current())), batch_id)
+        batch.unpersist()
+
+    def after_changes(write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+        def each(batch: DataFrame, batch_id: int) -> None:
+            progress.wait()
+            write(batch, batch_id)
+        return each
+
+    streams = {
+        "changes": (changes, each_change),
+        "carts": (carts, after_changes(writers["carts"])),
+        "reviews": (reviews, after_changes(writers["reviews"])),
+        "clicks": (lines, writers["clicks"]),
+    }
+    return LiveStreams(spark, streams, folder, progress, every)
 
 
 def published(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,8 @@ import math
 from pyspark.sql import functions as F
 
 from emporia import jobs
-from emporia.sources.streams import changes_from_json
+from emporia.plans.change_feed import changes_from_messages
+from emporia.plans.changelog import USED_TABLES
 from emporia.sources.tables import read_table
 
 
@@ -42,14 +43,14 @@ def test_review_feed_round_trips(spark, odd_dir):
     _check_messages(jobs.comments_json_feed(spark, odd_dir).collect(), ["msg_id"], wide)
 
 
-def test_json_change_feed_reads_back_the_change_log(spark, odd_dir):
-    changes = read_table(spark, odd_dir, "row_changes")
-    as_text = changes.select(F.to_json(F.struct(*changes.columns)).alias("value"))
-    back = changes_from_json(as_text)
-    assert back.schema == changes.schema
+def test_json_change_messages_read_back_as_the_change_log(spark, odd_dir):
+    changes = read_table(spark, odd_dir, "row_changes").where(F.col("tableName").isin(*USED_TABLES))
+    fields = [F.expr("timestampdiff(MILLISECOND, TIMESTAMP_NTZ'1970-01-01', executeTime)").alias(c) if c == "executeTime" else F.col(c) for c in changes.columns]
+    messages = changes.select(F.monotonically_increasing_id().alias("msg_id"), F.to_json(F.struct(*fields)).alias("value"))
+    back = changes_from_messages(messages).select(*changes.columns)
 
     def rows(df):
-        return sorted((r.seq, r.tableName, r.eventType, r.executeTime, sorted((r.columns or {}).items(), key=str))
+        return sorted((r.seq, r.tableName, r.eventType, str(r.executeTime), sorted((k, v) for k, v in (r.columns or {}).items() if v is not None))
                       for r in df.collect())
 
     assert rows(back) == rows(changes)
