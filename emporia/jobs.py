@@ -162,26 +162,21 @@ def order_timeout_detection(spark: SparkSession, source_dir: str, timeout_minute
 # ---- lookups and wide rows --------------------------------------------------
 
 def _goods_context(spark: SparkSession, source_dir: str) -> DataFrame:
-    d = _dims(spark, source_dir)
-    return order_lines.goods_context(
-        d.synced(DIM_GOODS), d.synced(DIM_GOODS_CATS), d.synced(DIM_SHOPS), d.synced(DIM_ORG))
+    return order_lines.goods_context(*_dims(spark, source_dir).synced(DIM_GOODS, DIM_GOODS_CATS, DIM_SHOPS, DIM_ORG))
 
 
 def _category_context(spark: SparkSession, source_dir: str) -> DataFrame:
-    d = _dims(spark, source_dir)
-    return order_lines.category_context(d.synced(DIM_GOODS), d.synced(DIM_GOODS_CATS))
+    return order_lines.category_context(*_dims(spark, source_dir).synced(DIM_GOODS, DIM_GOODS_CATS))
 
 
 def goods_category_levels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each goods item's leaf category resolved into three levels."""
-    d = _dims(spark, source_dir)
-    return goods.goods_category_levels(d.synced(DIM_GOODS), d.synced(DIM_GOODS_CATS))
+    return goods.goods_category_levels(*_dims(spark, source_dir).synced(DIM_GOODS, DIM_GOODS_CATS))
 
 
 def shop_geography(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each shop with its city and region."""
-    d = _dims(spark, source_dir)
-    return goods.shop_geography(d.synced(DIM_SHOPS), d.synced(DIM_ORG))
+    return goods.shop_geography(*_dims(spark, source_dir).synced(DIM_SHOPS, DIM_ORG))
 
 
 def goods_shop_categories(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -206,10 +201,8 @@ def order_line_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _widened_goods(spark: SparkSession, source_dir: str) -> DataFrame:
-    d = _dims(spark, source_dir)
-    return goods.widen_goods_changes(
-        Tables(spark, source_dir).row_changes, d.synced(DIM_GOODS_CATS), d.synced(DIM_SHOPS),
-        d.synced(DIM_ORG), d.synced(DIM_SHOP_CATS))
+    dims = _dims(spark, source_dir).synced(DIM_GOODS_CATS, DIM_SHOPS, DIM_ORG, DIM_SHOP_CATS)
+    return goods.widen_goods_changes(Tables(spark, source_dir).row_changes, *dims)
 
 
 def goods_wide(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -425,7 +418,7 @@ def shop_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def dimension_change_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keys added, removed, changed and unchanged per dimension over the change log."""
     d = _dims(spark, source_dir)
-    parts = [history.change_counts(d.bootstrap(spec), d.synced(spec), spec) for spec in DIMENSIONS]
+    parts = [history.change_counts(d.bootstrap(spec), dim, spec) for spec, dim in zip(DIMENSIONS, d.synced(*DIMENSIONS))]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -522,7 +515,7 @@ def order_lines_stream(spark: SparkSession, source_dir: str, folder: str | None
     store.bootstrap_once(lambda: _snapshots(spark, source_dir))
     held = None
     if hold_dimensions:
-        final = {spec.name: _dims(spark, source_dir).synced(spec) for spec in DIMENSIONS}
+        final = dict(zip((spec.name for spec in DIMENSIONS), _dims(spark, source_dir).synced(*DIMENSIONS)))
 
         def held() -> dict[str, DataFrame]:
             return final

@@ -8,6 +8,8 @@ their key or add it, delete removes it, other event types are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,8 +18,8 @@ from emporia.functions.numbers import parse_typed
 from emporia.operators.changes import (
     REASON, evaluated_once, field_problem, map_text, route_by_table, type_changes, usable,
 )
-from emporia.operators.replay import DELETED, SNAPSHOT_ORDER, change_rows, latest_by_key, replay, snapshot_rows
-from emporia.schemas import DELETE_EVENT, DIMENSIONS, UPSERT_EVENTS, DimensionSpec
+from emporia.operators.replay import DELETED, change_rows, latest_by_key, replay, snapshot_rows
+from emporia.schemas import DELETE_EVENT, UPSERT_EVENTS, DimensionSpec
 
 APPLIED_EVENTS = (*UPSERT_EVENTS, DELETE_EVENT)
 
@@ -69,94 +71,72 @@ def dimension_rejects(changes: DataFrame, spec: DimensionSpec) -> DataFrame:
         "seq", "tableName", "eventType", F.col(REASON).alias("reason"))
 
 
-def synced_together(snapshots: dict[str, DataFrame], changes: DataFrame,
-                    specs: tuple[DimensionSpec, ...] = DIMENSIONS) -> dict[str, DataFrame]:
-    """Every dimension replayed in one aggregation over one scan of the change log.
+def latest_changes(changes: DataFrame, specs: Sequence[DimensionSpec]) -> DataFrame:
+    """The newest usable change of every key of several source tables, from one pass over the log.
 
-    The changes of all source tables are read and typed in a single
-    projection (each row is typed by its own table's rules), the snapshot rows
-    join them, and one ``max_by`` per (dimension, key) picks the latest row.
-    Each dimension is a slice of that result.  The slices are taken behind a
-    generator boundary, so their filters are not pushed into the scan and all
-    slices reuse the one shuffle instead of scanning the log once each.
+    Returns ``source, key, seq, _deleted, texts``: the map's text for each field
+    of the row's own table, in order.  A change is judged by its table's rules
+    before it competes; values are typed only once a key's newest row is known.
     """
-    keep = ["seq", "tableName", "eventType"]
-    routed = route_by_table(changes, [spec.source_table for spec in specs]).where(
-        F.col("eventType").isin(list(APPLIED_EVENTS)))
-    # Each row is typed only by the branch of its own table, with that table's
-    # few map lookups.
-    typed_parts = []
-    for spec in specs:
-        values, reason = typed_record(spec)
-        typed_parts.append(
-            F.when(F.col("tableName") == spec.source_table,
-                   F.when(reason.isNull(), values)).alias(spec.name))
-    staged = evaluated_once(routed, keep, F.struct(*typed_parts), "_t").select(*keep, "_t.*")
-    change_candidates = staged.select(
-        F.coalesce(*[F.when(F.col(spec.name).isNotNull(), F.lit(spec.name)) for spec in specs]).alias("_dim"),
-        F.coalesce(*[F.col(spec.name)[spec.key].cast("string") for spec in specs]).alias("_key"),
-        F.col("seq"),
-        (F.col("eventType") == DELETE_EVENT).alias(DELETED),
-        *[F.col(spec.name) for spec in specs],
-    ).where(F.col("_dim").isNotNull())
-    out = change_candidates
+    routed = route_by_table(changes, [spec.source_table for spec in specs]).where(F.col("eventType").isin(*APPLIED_EVENTS))
+
+    def by_table(value: Callable[[DimensionSpec], F.Column]) -> F.Column:
+        chosen = F
+        for spec in specs:
+            chosen = chosen.when(F.col("tableName") == spec.source_table, value(spec))
+        return chosen
+
+    def text(k: int) -> F.Column:
+        return by_table(lambda spec: map_text(spec.fields[k].name) if k < len(spec.fields) else F.lit(None).cast("string"))
+
+    width = max(len(spec.fields) for spec in specs)
+    raw = evaluated_once(routed, ["seq", "tableName", "eventType"], F.struct(*(text(k).alias(f"t{k}") for k in range(width))), "texts")
+
+    def problem(spec: DimensionSpec) -> F.Column:
+        found = [field_problem(F.col(f"texts.t{k}"), parse_typed(F.col(f"texts.t{k}"), f.type), f) for k, f in enumerate(spec.fields)]
+        others = [p for p, f in zip(found[1:], spec.fields[1:]) if f.numeric]
+        return F.when(F.col("eventType") == DELETE_EVENT, found[0]).otherwise(F.coalesce(*found[:1], *others, F.lit(None)))
+
+    key = by_table(lambda spec: parse_typed(F.col("texts.t0"), spec.fields[0].type).cast("string"))
+    usable_rows = raw.where(by_table(problem).isNull()).select(
+        F.col("tableName").alias("source"), key.alias("key"), "seq", (F.col("eventType") == DELETE_EVENT).alias(DELETED), "texts")
+    return latest_by_key(usable_rows, ["source", "key"], "seq")
+
+
+def synced_together(snapshots: dict[str, DataFrame], changes: DataFrame, specs: Sequence[DimensionSpec]) -> dict[str, DataFrame]:
+    """Several dimensions after all usable changes, from one replay of the log that they share.
+
+    Each dimension is a slice of the replay.  The slices are cut behind a
+    generator, so that their filters stay out of the shared part and Spark runs
+    it once for all of them.
+    """
+    latest = latest_changes(changes, specs)
+    latest = evaluated_once(latest, [], F.struct(*latest.columns), "row").select("row.*")
+    out = {}
     for spec in specs:
-        snap = snapshots[spec.name].select(
-            F.lit(spec.name).alias("_dim"), F.col(spec.key).cast("string").alias("_key"),
-            F.lit(None).cast("bigint").alias("seq"), F.lit(False).alias(DELETED),
-            *[(F.struct(*spec.columns) if other.name == spec.name else
-               F.lit(None).cast(change_candidates.schema[other.name].dataType)).alias(other.name)
-              for other in specs])
-        out = out.unionByName(snap)
-    ordered = out.withColumn("_order", F.coalesce(F.col("seq"), F.lit(SNAPSHOT_ORDER)))
-    latest = latest_by_key(ordered, ["_dim", "_key"], "_order")
-    latest = evaluated_once(latest, [], F.struct(*latest.columns), "_l").select("_l.*")
-    live = latest.where(~F.col(DELETED))
-    return {spec.name: live.where(F.col("_dim") == spec.name).select(f"{spec.name}.*") for spec in specs}
-
-
-def typed_record(spec: DimensionSpec) -> tuple[F.Column, F.Column]:
-    """(struct of the spec's typed fields, reject reason) of a change row's map."""
-    raws = {f.name: map_text(f.name) for f in spec.fields}
-    parsed = {f.name: parse_typed(raws[f.name], f.type) for f in spec.fields}
-    values = F.struct(*[parsed[f.name].alias(f.name) for f in spec.fields])
-    problems = {f.name: field_problem(raws[f.name], parsed[f.name], f) for f in spec.fields}
-    others = [problems[f.name] for f in spec.fields if f.numeric and f.name != spec.key]
-    reason = (
-        F.when(F.col("eventType") == DELETE_EVENT, problems[spec.key])
-        .otherwise(F.coalesce(problems[spec.key], *others) if others else problems[spec.key])
-    )
-    return values, reason
+        typed = [parse_typed(F.col(f"texts.t{k}"), f.type).alias(f.name) for k, f in enumerate(spec.fields)]
+        newest = latest.where(F.col("source") == spec.source_table).select("seq", DELETED, *typed)
+        candidates = snapshot_rows(snapshots[spec.name], spec.columns).unionByName(newest)
+        out[spec.name] = replay(candidates, spec.key).select(*spec.columns)
+    return out
 
 
 class Dimensions:
-    """Bootstrap and synced dimension tables of one set of raw tables.
-
-    By default each dimension is replayed on its own: its scan of the change
-    log carries the table-name filter down to parquet, so with a log stored
-    by table it reads only that table's changes.  ``one_scan`` replays all
-    five from a single scan instead (:func:`synced_together`), which pays off
-    when the log is one large unpartitioned table; on small logs the wider
-    rows cost more than the scans they save.
-    """
+    """Bootstrap and synced dimension tables of one set of raw tables."""
 
-    def __init__(self, tables, one_scan: bool = False):
+    def __init__(self, tables):
         self.tables = tables
-        self.one_scan = one_scan
-        self._synced: dict[str, DataFrame] | None = None
 
     def bootstrap(self, spec: DimensionSpec) -> DataFrame:
         return bootstrap(self.tables(spec.snapshot_table), spec)
 
-    def synced(self, spec: DimensionSpec) -> DataFrame:
-        if self.one_scan:
-            return self.all_synced()[spec.name]
-        return synced(self.bootstrap(spec), self.tables("row_changes"), spec)
-
-    def all_synced(self) -> dict[str, DataFrame]:
-        if not self.one_scan:
-            return {spec.name: self.synced(spec) for spec in DIMENSIONS}
-        if self._synced is None:
-            snapshots = {spec.name: self.bootstrap(spec) for spec in DIMENSIONS}
-            self._synced = synced_together(snapshots, self.tables("row_changes"))
-        return self._synced
+    def synced(self, *specs: DimensionSpec) -> DataFrame | list[DataFrame]:
+        """One dimension, or several from one replay of the change log.
+
+        The replay of a single dimension reads only its own table's changes.
+        """
+        changes = self.tables("row_changes")
+        if len(specs) == 1:
+            return synced(self.bootstrap(specs[0]), changes, specs[0])
+        together = synced_together({spec.name: self.bootstrap(spec) for spec in specs}, changes, specs)
+        return [together[spec.name] for spec in specs]

@@ -114,15 +114,14 @@ def test_category_and_org_dimensions_keep_text_and_integers(spark):
     assert DIM_SHOPS.key == "shopId"
 
 
-def test_one_scan_replay_equals_separate_replays(spark, odd_dir):
+def test_shared_replay_equals_separate_replays(spark, odd_dir):
     from tests.compare import spark_rows
     from emporia.plans.dimensions import Dimensions
     from emporia.schemas import DIMENSIONS
     from emporia.sources.tables import Tables
-    tables = Tables(spark, odd_dir)
-    separate, shared = Dimensions(tables), Dimensions(tables, one_scan=True)
-    for spec in DIMENSIONS:
-        assert spark_rows(separate.synced(spec)) == spark_rows(shared.synced(spec)), spec.name
+    dims = Dimensions(Tables(spark, odd_dir))
+    for spec, shared in zip(DIMENSIONS, dims.synced(*DIMENSIONS)):
+        assert spark_rows(dims.synced(spec)) == spark_rows(shared), spec.name
 
 
 def test_output_zone_and_swapped_shop_categories(spark, odd_dir):

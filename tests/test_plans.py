@@ -30,3 +30,13 @@ def test_scans_are_pruned_and_filtered(spark, sf_small, capsys):
     assert "PushedFilters: [IsNotNull(tableName), IsNotNull(eventType), EqualTo(tableName,order_goods)" in plan
     jobs.split_location(spark, sf_small).explain(mode="formatted")
     assert "ReadSchema: struct<location:string>" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("name, most", [("order_lines_wide", 2), ("order_line_state", 3), ("goods_wide", 2), ("shop_geography", 1)])
+def test_dimensions_share_one_read_of_the_change_log(spark, sf_small, name, most):
+    df = getattr(jobs, name)(spark, sf_small)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = plan[: plan.index("== Initial Plan ==")] if "== Initial Plan ==" in plan else plan
+    reads = [line for line in plan.splitlines() if "FileScan" in line and "row_changes" in line]
+    assert 1 <= len(reads) <= most
