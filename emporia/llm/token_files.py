@@ -34,6 +34,8 @@ BLOCK = 128
 HELD = 0.9
 #: A chunk is closed once it holds this many ids.
 CHUNK_IDS = 1 << 20
+#: Texts are encoded in slices of about this many bytes: ids and their blocks take many times the memory of the text.
+SLICE_BYTES = 1 << 20
 #: Blocks that are packed or unpacked at once.
 STEP = 1024
 
@@ -109,7 +111,7 @@ def write_token_files(docs: DataFrame, vocabulary: bytes, path: str, end_id: int
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part, chunk, before = None, TaskContext.get().partitionId(), 0, 0
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE_BYTES):
             encode = encode or library_encoder(vocabulary)
             ids, begins = token_ids(batch.column("text"), encode)
             ids = np.insert(ids, begins[1:], end_id)
