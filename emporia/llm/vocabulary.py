@@ -8,6 +8,7 @@ whole text for a fraction of the work.
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from collections.abc import Callable, Iterable
@@ -66,7 +67,7 @@ def byte_letters() -> dict[int, str]:
 
 
 #: Words whose ids an encoder remembers at once.
-MOST_KNOWN = 300_000
+MOST_KNOWN = 200_000
 
 
 def library_encoder(vocabulary: bytes, special: bool = True) -> Encoder:
@@ -74,6 +75,7 @@ def library_encoder(vocabulary: bytes, special: bool = True) -> Encoder:
 
     Strings of special tokens get those tokens' ids, or are plain text if not ``special``.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core; threads of the library's own only take memory
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_buffer(vocabulary)
@@ -87,7 +89,9 @@ def library_encoder(vocabulary: bytes, special: bool = True) -> Encoder:
 
     def word(text: str) -> bytes:
         if (found := known.get(text)) is None:
-            found = known[text] = array("I", [t.id for t in merge(text.encode().decode("latin-1").translate(letters))]).tobytes()
+            # Of ASCII letters and a space before them, only the space has another letter.
+            shown = text.replace(" ", letters[0x20]) if text.isascii() else text.encode().decode("latin-1").translate(letters)
+            found = known[text] = array("I", [t.id for t in merge(shown)]).tobytes()
         return found
 
     def encode(parts: Iterable[str]) -> list[bytes]:
@@ -97,7 +101,9 @@ def library_encoder(vocabulary: bytes, special: bool = True) -> Encoder:
         rest = []
 
         for part in parts:
-            if part[part[:1] == " " :].isalpha():
+            if (ids := known.get(part)) is not None:
+                out.append(ids)
+            elif part[part[:1] == " " :].isalpha():
                 out.append(word(part))
             elif (found := marked(part)) and found[1][found[1][:1] == " " :].isalpha():
                 out.append(word(found[1]) + word(found[2]))
