@@ -34,6 +34,9 @@ BLOCK = 128
 HELD = 0.9
 #: A chunk is closed once it holds this many ids.
 CHUNK_IDS = 1 << 20
+#: Texts are encoded in slices of about this many bytes, and this many words are remembered: the more, the fewer are encoded again.
+SLICE_BYTES = 8 << 20
+MOST_KNOWN = 600_000
 #: Blocks that are packed or unpacked at once.
 STEP = 1024
 
@@ -109,8 +112,8 @@ def write_token_files(docs: DataFrame, vocabulary: bytes, path: str, end_id: int
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part, chunk, before = None, TaskContext.get().partitionId(), 0, 0
-        for batch in slices(batches):
-            encode = encode or library_encoder(vocabulary)
+        for batch in slices(batches, size=SLICE_BYTES):
+            encode = encode or library_encoder(vocabulary, most_known=MOST_KNOWN)
             ids, begins = token_ids(batch.column("text"), encode)
             ids = np.insert(ids, begins[1:], end_id)
             begins = begins + np.arange(len(begins))

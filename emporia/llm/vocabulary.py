@@ -70,10 +70,11 @@ def byte_letters() -> dict[int, str]:
 MOST_KNOWN = 200_000
 
 
-def library_encoder(vocabulary: bytes, special: bool = True) -> Encoder:
+def library_encoder(vocabulary: bytes, special: bool = True, most_known: int = MOST_KNOWN) -> Encoder:
     """Encode pieces with the tokenizers library and the vocabulary file's content.
 
     Strings of special tokens get those tokens' ids, or are plain text if not ``special``.
+    The ids of about ``most_known`` words are remembered.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core; threads of the library's own only take memory
     from tokenizers import Tokenizer
@@ -95,7 +96,7 @@ def library_encoder(vocabulary: bytes, special: bool = True) -> Encoder:
         return found
 
     def encode(parts: Iterable[str]) -> list[bytes]:
-        if len(known) > MOST_KNOWN:
+        if len(known) > most_known:
             known.clear()
         out: list = []
         rest = []
