@@ -572,8 +572,7 @@ def sales_per_minute_stream(spark: SparkSession, source_dir: str, folder: str |
     folder = folder or new_job_folder(spark, "sales_per_minute_stream")
     changes = stream_table(spark, source_dir, "row_changes", files_per_batch)
     feeds.sales_per_minute(changes, folder)
-    schema = spark.createDataFrame([], "minute TIMESTAMP_NTZ, lines BIGINT, units BIGINT, revenue DOUBLE").schema
-    return feeds.latest_batch(spark, f"{folder}/minutes", schema)
+    return feeds.minute_sales(spark, folder)
 
 
 def changelog_to_warehouse(spark: SparkSession, source_dir: str, folder: str | None = None,

@@ -243,34 +243,46 @@ def review_incremental_load(review_msgs: DataFrame, goods_dimension: Callable[[]
 
 # ---- running sales -----------------------------------------------------------------
 
+#: Each minute's lines are kept in so many rows, so that a busy minute is no single large one.
+SHARES = 16
+MINUTE_SCHEMA_DDL = "minute TIMESTAMP_NTZ, share INT, seqs ARRAY<BIGINT>, units BIGINT, revenue DOUBLE"
+
+
+def minutes_table(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/minutes", ["minute", "share"], spark.createDataFrame([], MINUTE_SCHEMA_DDL).schema)
+
+
 def sales_per_minute(changes: DataFrame, folder: str) -> None:
     """Running per-minute sales of inserted order lines, late changes counted in their own minute.
 
-    No watermark is set, so a line is counted however late it arrives; the
-    distinct-seq state grows with the log and belongs in a RocksDB state store
-    on a cluster.  Each batch writes the complete, updated result.
+    A line delivered again has the minute of its first delivery, so what was
+    counted is kept with each minute.  A batch reads and writes only the
+    minutes it brings lines for, however late they are, and there is no stream
+    state that grows with the log.
     """
-    typed = inserts_only(typed_order_lines(changes)).where(F.col(REASON).isNull())
-    lines = typed.dropDuplicates(["seq"])
-    per_minute = lines.groupBy(truncate(F.col("executeTime"), "minute").alias("minute")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("goodsNum").alias("units"),
-        F.sum(F.col("goodsNum") * F.col("goodsPrice")).alias("revenue"),
-    )
+    table = minutes_table(changes.sparkSession, folder)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{folder}/minutes", batch_id)
+        typed = inserts_only(typed_order_lines(batch)).where(F.col(REASON).isNull()).dropDuplicates(["seq"])
+        lines = typed.select(
+            truncate(F.col("executeTime"), "minute").alias("minute"), F.pmod(F.xxhash64("seq"), F.lit(SHARES)).cast("int").alias("share"),
+            "seq", F.col("goodsNum").alias("units"), (F.col("goodsNum") * F.col("goodsPrice")).alias("revenue")).persist()
+        before = table.read_like(lines)
+        new = lines.join(before.select(F.explode("seqs").alias("seq")), "seq", "left_anti")
+        added = new.groupBy("minute", "share").agg(F.collect_list("seq").alias("seqs"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+        both = added.unionByName(before.join(added.select("minute", "share"), ["minute", "share"], "left_semi"))
+        now = both.groupBy("minute", "share").agg(
+            F.flatten(F.collect_list("seqs")).alias("seqs"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+        table.merge(now.select("*", F.lit(batch_id).cast("bigint").alias("seq"), F.lit(False).alias(DELETED)), batch_id)
+        lines.unpersist()
 
-    run_to_end(per_minute.writeStream.outputMode("complete").foreachBatch(each)
-               .option("checkpointLocation", f"{folder}/checkpoint"))
+    run_to_end(changes.writeStream.foreachBatch(each).option("checkpointLocation", f"{folder}/checkpoint"))
 
 
-def latest_batch(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """Rows of the newest batch folder (the complete result of a complete-mode query)."""
-    batches = [int(name.removeprefix("batch=")) for name in entries(spark, folder) if name.startswith("batch=")]
-    if not batches:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{folder}/batch={max(batches)}")
+def minute_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales of every minute so far: ``minute, lines, units, revenue``."""
+    return minutes_table(spark, folder).read().groupBy("minute").agg(
+        F.sum(F.size("seqs")).alias("lines"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
 
 
 # ---- the whole change stream -----------------------------------------------------------
