@@ -2,7 +2,8 @@
 
 The layout is ``USER IP LOGNAME [TIME] "METHOD URL PROTOCOL" STATUS BYTES
 "REFERER" "AGENT"``, optionally followed by ``"COOKIE" "ADDR"``.  One regular
-expression checks the whole line; the fields are its groups.  A line that does
+expression checks the whole line and rewrites it to its groups with a mark
+between them, so it runs once however many fields are read.  A line that does
 not match, or whose time is not a real instant, is set aside.
 """
 
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporia.functions.times import parse_log_time
+from emporia.operators.changes import evaluated_once
 
 LINE_LAYOUT = (
     r'^(\S+) (\S+) (\S+) \[([^\]]*)\] "(\S+) (\S+) (\S+)" ([0-9]{3}) (\S+) "([^"]*)" "([^"]*)"'
@@ -23,6 +25,9 @@ GROUPS = {
     "user": 1, "ip": 2, "logname": 3, "time": 4, "method": 5, "url": 6, "protocol": 7,
     "status": 8, "bytes": 9, "referer": 10, "agent": 11, "cookie": 12, "addr": 13,
 }
+# A quote and a space never stand together inside a field, other than the time, which therefore comes last.
+MARK = '" '
+REWRITTEN = [name for name in GROUPS if name != "time"] + ["time"]
 # Host of an absolute URL: scheme, optional user info, then the host up to a
 # port, path, query or fragment.
 URL_HOST = r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:]+)"
@@ -37,10 +42,6 @@ def dash_to_null(c: Column) -> Column:
     return F.when(c != "-", c)
 
 
-def field(line: Column, name: str) -> Column:
-    return F.regexp_extract(line, LINE_LAYOUT, GROUPS[name])
-
-
 def url_host(url: Column) -> Column:
     host = F.regexp_extract(url, URL_HOST, 1)
     return F.when(host != "", host)
@@ -49,17 +50,17 @@ def url_host(url: Column) -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line with its fields, ``kept`` and ``has_extras`` flags.
 
-    ``regexp_extract`` gives "" when the line does not match, so the match is
-    tested once with ``rlike`` and every field is nulled for an unmatched line.
+    A line that does not match stays as it is when rewritten; one that matches
+    always changes, as the first field is followed by a quote.
     """
     line = F.col("line")
-    matched = F.coalesce(line.rlike(LINE_LAYOUT), F.lit(False))
-    raw = {name: F.when(matched, field(line, name)) for name in GROUPS}
-    out = lines.select(
-        "*",
-        matched.alias("_matched"),
-        *[raw[n].alias(f"_f_{n}") for n in GROUPS],
-    )
+    rewritten = F.regexp_replace(line, LINE_LAYOUT, MARK.join(f"${GROUPS[name]}" for name in REWRITTEN))
+    once = evaluated_once(lines, lines.columns, rewritten, "_rewritten")
+    parts = F.when(F.col("_rewritten") != line, F.split("_rewritten", MARK, len(REWRITTEN)))
+    once = evaluated_once(once, lines.columns, parts, "_parts")
+    out = once.select(
+        *lines.columns, F.col("_parts").isNotNull().alias("_matched"),
+        *[F.col("_parts")[k].alias(f"_f_{name}") for k, name in enumerate(REWRITTEN)])
     instant = parse_log_time(F.col("_f_time"))
     return out.withColumn("_utc", instant).withColumn(
         "kept", F.col("_matched") & F.col("_utc").isNotNull()

@@ -134,3 +134,17 @@ def test_normalize_times_examples(spark):
     assert (out[0].u, out[0].s) == ("2026-09-05 10:27:50", "2026-09-05 18:27:50")
     assert (out[0].mu, out[0].ms_) == ("2019-12-16 07:02:26", "2019-12-16 15:02:26")
     assert out[1].u is None and out[1].s is None
+
+
+def test_log_fields_may_hold_quotes_marks_and_dollars(spark):
+    from emporia.operators.access_log import access_log_rows, parse_lines
+    # Made-up lines with awkward fields.
+    good = '"u" 10.0.0.1 l" [05/Sep/2026:14:03:11 +0800] "GET" /a"$1\\2" HTTP/1.1" 200 -" "" "x $2 \\n"'
+    lines = [good, good.replace("+0800]", '+0800" x]'), good.replace("200", "20"), 'a" b" c" d', "", None, good + ' "" ""']
+    df = spark.createDataFrame([(line, "f") for line in lines], "line STRING, log_file STRING")
+    rows = parse_lines(df).collect()
+    assert [r.kept for r in rows] == [True, False, False, False, False, False, True]
+    assert [r.has_extras for r in rows] == [False] * 6 + [True]
+    row = access_log_rows(parse_lines(df)).first()
+    assert (row.uid, row.ip, row.requestMethod, row.requestUrl) == ('"u"', "10.0.0.1", 'GET"', '/a"$1\\2"')
+    assert (row.responseBodyBytes, row.referer, row.userAgent) == ('-"', "", "x $2 \\n")
