@@ -67,10 +67,10 @@ def byte_letters() -> dict[int, str]:
 
 
 #: Words whose ids an encoder remembers at once.
-MOST_KNOWN = 200_000
+MOST_KNOWN = 300_000
 
 
-def library_encoder(vocabulary: bytes, special: bool = True, most_known: int = MOST_KNOWN) -> Encoder:
+def library_encoder(vocabulary: bytes, special: bool = True, most_known: int = 200_000) -> Encoder:
     """Encode pieces with the tokenizers library and the vocabulary file's content.
 
     Strings of special tokens get those tokens' ids, or are plain text if not ``special``.
