@@ -110,6 +110,14 @@ def test_order_timeout_stream_equals_batch_for_any_split(spark, odd_dir, landing
     assert _rows(streamed) == _rows(jobs.order_timeout_detection(spark, odd_dir))
 
 
+def test_streams_read_tables_that_are_folders_of_files(spark, odd_dir, landing):
+    for table in ("row_changes", "access_lines"):
+        os.mkdir(f"{landing}/{table}.parquet")
+        _split(odd_dir, f"{landing}/{table}.parquet", table, 3)
+    assert _rows(jobs.order_timeout_stream(spark, landing)) == _rows(jobs.order_timeout_detection(spark, odd_dir))
+    assert _rows(jobs.click_log_stream(spark, landing, files_per_batch=2)) == _rows(jobs.click_log_wide(spark, odd_dir))
+
+
 def test_start_that_stopped_after_one_snapshot_loads_the_others(spark, odd_dir, landing):
     work = tempfile.mkdtemp(prefix="halfway-")
     shutil.copy(os.path.join(odd_dir, "row_changes.parquet"), landing)
