@@ -62,6 +62,19 @@ def test_approximate_search_finds_nine_of_ten(spark):
         assert all(abs(score - np.dot(rows[q], rows[i])) < 1e-9 for i, score in found)
 
 
+def test_a_new_score_sorts_only_its_own_query_again(monkeypatch):
+    best = vectors.Best(np.arange(1000), 5, np.full(1000, -np.inf))
+    scores = np.random.default_rng(4).normal(size=(1000, 30))
+    best.offer(np.arange(1000), np.arange(2000, 2030), scores)
+    sorted_rows, lexsort = [], np.lexsort
+    monkeypatch.setattr(np, "lexsort", lambda keys: sorted_rows.append(len(keys[0])) or lexsort(keys))
+    best.offer(np.array([7]), np.array([3000]), np.array([[99.0]]))
+    assert sorted_rows == [6]
+    queries, ids, found = best.found()
+    assert len(queries) == 5000 and ids[queries == 7][0] == 3000
+    assert np.array_equal(found[queries == 8], np.sort(scores[8])[::-1][:5])
+
+
 def test_few_and_no_vectors(spark):
     few = table(spark, {1: [1, 2], 2: [2, 1], 3: [0, 1]})
     for find in (top_k, nearest):
